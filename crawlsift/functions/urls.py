@@ -9,7 +9,7 @@ repeated and null keys), and encoding follows the form encoding of
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # RFC 3986 appendix B: scheme, authority, path, query, fragment.
@@ -107,37 +107,59 @@ def build_url(scheme, netloc, path, params, query, fragment) -> Column:
     )
 
 
-def with_query(url, query) -> Column:
-    """``url`` with its query replaced by ``query``; '?' is omitted when it is empty."""
-    p = url_parts(url)
+def _drop_temp(df: DataFrame, prefix: str) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(prefix)])
+
+
+def with_parts(df: DataFrame, url_col: str, out: str) -> DataFrame:
+    """Add the :func:`url_parts` struct of ``url_col`` as column ``out``.
+
+    Staging the parts in a column lets later expressions refer to them by
+    name, so the splitting regular expressions run once per row.
+    """
+    return df.withColumn(out, url_parts(F.col(url_col)))
+
+
+def _rebuild(parts: str, query) -> Column:
+    p = F.col(parts)
     return build_url(p["scheme"], p["netloc"], p["path"], p["params"], query, p["fragment"])
 
 
-def merge_query(url, overrides: list[tuple[str, str]] | Column) -> Column:
-    """Overwrite or add query parameters, keeping the rest of the URL.
+def with_query(df: DataFrame, url_col: str, query: Column, out: str) -> DataFrame:
+    """Add ``out``: the URL with its query replaced by ``query`` ('?' omitted when empty)."""
+    d = with_parts(df, url_col, "__wq_p").withColumn("__wq_q", query)
+    d = d.withColumn(out, _rebuild("__wq_p", F.col("__wq_q")))
+    return _drop_temp(d, "__wq_")
+
+
+def merge_query(df: DataFrame, url_col: str, overrides: list[tuple[str, str]] | Column,
+                out: str) -> DataFrame:
+    """Add ``out``: the URL with query parameters overwritten or added, the rest kept.
 
     Pairs without '=' or with a blank value are dropped; repeated keys are
     grouped at the position of their first appearance. Each override keeps
     the position of an existing key and gets its single value; new keys are
     appended in the order given.
     """
-    p = url_parts(url)
-    raw = F.filter(F.split(p["query"], "&"), lambda s: (F.instr(s, "=") > 0)
-                   & (F.substring(s, F.instr(s, "=") + 1, F.length(s)) != ""))
-    pairs = query_pairs(F.array_join(raw, "&"))
     if isinstance(overrides, Column):
         ov = overrides
     else:
         ov = F.array(*[F.struct(F.lit(k).alias("key"), F.lit(v).alias("value"))
                        for k, v in overrides])
-    ov_keys = F.transform(ov, lambda o: o["key"])
-    keys = F.array_distinct(F.transform(pairs, lambda q: q["key"]))
+    d = with_parts(df, url_col, "__mq_p").withColumn("__mq_ov", ov)
+    raw = F.filter(F.split(F.col("__mq_p")["query"], "&"), lambda s: (F.instr(s, "=") > 0)
+                   & (F.substring(s, F.instr(s, "=") + 1, F.length(s)) != ""))
+    d = d.withColumn("__mq_pairs", query_pairs(F.array_join(raw, "&")))
+    d = d.withColumn("__mq_keys", F.array_distinct(F.transform("__mq_pairs", lambda q: q["key"])))
+    ov_c, pairs, keys = F.col("__mq_ov"), F.col("__mq_pairs"), F.col("__mq_keys")
+    ov_keys = F.transform(ov_c, lambda o: o["key"])
     grouped = F.flatten(F.transform(keys, lambda k: F.when(
-        F.array_contains(ov_keys, k), F.filter(ov, lambda o: o["key"] == k)
+        F.array_contains(ov_keys, k), F.filter(ov_c, lambda o: o["key"] == k)
     ).otherwise(F.filter(pairs, lambda q: q["key"] == k))))
-    merged = F.concat(grouped, F.filter(ov, lambda o: ~F.array_contains(keys, o["key"])))
-    return build_url(p["scheme"], p["netloc"], p["path"], p["params"], encode_pairs(merged),
-                     p["fragment"])
+    merged = F.concat(grouped, F.filter(ov_c, lambda o: ~F.array_contains(keys, o["key"])))
+    d = d.withColumn("__mq_q", encode_pairs(merged))
+    d = d.withColumn(out, _rebuild("__mq_p", F.col("__mq_q")))
+    return _drop_temp(d, "__mq_")
 
 
 def url_key(url) -> Column:
@@ -178,32 +200,32 @@ def _remove_dot_segments(path: Column) -> Column:
     return F.regexp_replace(p, r"^/\.\.(?=/|$)", "")
 
 
-def resolve_url(base, ref) -> Column:
-    """Resolve ``ref`` against the absolute URL ``base`` (RFC 3986 section 5.2)."""
-    b, r = _col(base), _col(ref)
-    b_scheme, b_netloc, b_path = _group(b, 2), _group(b, 4), _group(b, 5)
-    b_query_def, b_query = _group(b, 6) != "", _group(b, 7)
-    r_scheme, r_auth = _group(r, 2), _group(r, 3) != ""
-    r_path, r_query_def, r_frag_def = _group(r, 5), _group(r, 6) != "", _group(r, 8) != ""
-    r_tail_query = F.when(r_query_def, _group(r, 6)).otherwise(F.lit(""))
-    r_tail_frag = F.when(r_frag_def, _group(r, 8)).otherwise(F.lit(""))
-    base_root = F.concat(b_scheme, F.lit("://"), b_netloc)
-    merged_dir = F.when((b_netloc != "") & (b_path == ""), F.lit("/")).otherwise(
-        F.regexp_extract(b_path, r"^(.*/)?", 1))
+def resolve_url(df: DataFrame, base_col: str, ref_col: str, out: str) -> DataFrame:
+    """Add ``out``: ``ref_col`` resolved against the absolute URL ``base_col`` (RFC 3986 5.2)."""
+    groups = {"scheme": 2, "auth": 3, "netloc": 4, "path": 5, "qdef": 6, "query": 7, "fdef": 8}
+    d = df.withColumn("__ru_b", F.struct(*[_group(F.col(base_col), i).alias(k) for k, i in groups.items()]))
+    d = d.withColumn("__ru_r", F.struct(*[_group(F.col(ref_col), i).alias(k) for k, i in groups.items()]))
+    b, r = F.col("__ru_b"), F.col("__ru_r")
+    r_query = F.when(r["qdef"] != "", r["qdef"]).otherwise(F.lit(""))
+    r_frag = F.when(r["fdef"] != "", r["fdef"]).otherwise(F.lit(""))
+    base_root = F.concat(b["scheme"], F.lit("://"), b["netloc"])
+    merged_dir = F.when((b["netloc"] != "") & (b["path"] == ""), F.lit("/")).otherwise(
+        F.regexp_extract(b["path"], r"^(.*/)?", 1))
     relative = F.when(
-        r_path == "",
-        F.concat(base_root, b_path,
-                 F.when(r_query_def, _group(r, 6)).when(b_query_def, F.concat(F.lit("?"), b_query))
+        r["path"] == "",
+        F.concat(base_root, b["path"],
+                 F.when(r["qdef"] != "", r["qdef"]).when(b["qdef"] != "", F.concat(F.lit("?"), b["query"]))
                  .otherwise(F.lit("")),
-                 r_tail_frag),
+                 r_frag),
     ).when(
-        r_path.startswith("/"),
-        F.concat(base_root, _remove_dot_segments(r_path), r_tail_query, r_tail_frag),
+        r["path"].startswith("/"),
+        F.concat(base_root, _remove_dot_segments(r["path"]), r_query, r_frag),
     ).otherwise(
-        F.concat(base_root, _remove_dot_segments(F.concat(merged_dir, r_path)), r_tail_query,
-                 r_tail_frag)
+        F.concat(base_root, _remove_dot_segments(F.concat(merged_dir, r["path"])), r_query, r_frag)
     )
-    return (F.when(r.isNull(), F.lit(None))
-            .when(r_scheme != "", r)
-            .when(r_auth, F.concat(b_scheme, F.lit(":"), r))
-            .otherwise(relative))
+    ref = F.col(ref_col)
+    resolved = (F.when(ref.isNull(), F.lit(None))
+                .when(r["scheme"] != "", ref)
+                .when(r["auth"] != "", F.concat(b["scheme"], F.lit(":"), ref))
+                .otherwise(relative))
+    return _drop_temp(d.withColumn(out, resolved), "__ru_")

@@ -53,6 +53,8 @@ def spread(df: DataFrame) -> DataFrame:
     A scan that already has at least one partition per core is left alone,
     so large inputs are never reshuffled with their page bodies.
     """
+    if df.isStreaming:
+        return df
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)

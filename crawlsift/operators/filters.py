@@ -35,7 +35,7 @@ def robots_lines(captures: DataFrame) -> DataFrame:
     group_no (null before the first user-agent line) and agents of that group.
     """
     robots = captures.where(F.col("status").between(200, 299) & F.col("url").contains("/robots.txt")
-                            & (U.url_parts(F.col("url"))["path"] == "/robots.txt"))
+                            & (F.regexp_extract("url", U.URL_PATTERN, 5) == "/robots.txt"))
     latest = (robots.withColumn("origin", U.url_origin(F.col("url")))
               .where(F.col("origin").isNotNull())
               .groupBy("origin")
@@ -79,13 +79,11 @@ def _pattern_regex(pattern: Column) -> Column:
     return F.when(anchored, F.concat(rx, F.lit("$"))).otherwise(rx)
 
 
-def robots_verdicts(requests: DataFrame, captures: DataFrame, agent: str,
-                    url_col: str = "url", id_col: str = "request_id") -> DataFrame:
-    """``id_col``, allowed for each request with an absolute http(s) URL.
+def agent_rules(captures: DataFrame, agent: str) -> DataFrame:
+    """origin, pattern, allow, rx of the rules that apply to ``agent``.
 
-    The agent's own groups are used when the file names it, else the '*'
-    groups; the longest matching pattern wins, allow wins ties and no match
-    (or no robots file) allows.
+    The agent's own groups are used when a file names it, else the '*'
+    groups; empty patterns match nothing.
     """
     lines = robots_lines(captures)
     agent = agent.lower()
@@ -97,16 +95,32 @@ def robots_verdicts(requests: DataFrame, captures: DataFrame, agent: str,
              .join(chosen, ["origin", "group_no"])
              .select("origin", F.col("value").alias("pattern"),
                      (F.col("field") == "allow").alias("allow")))
-    rules = rules.withColumn("rx", _pattern_regex(F.col("pattern")))
-    p = U.url_parts(F.col(url_col))
-    target = F.concat(F.when(p["path"] == "", F.lit("/")).otherwise(p["path"]),
-                      F.when(p["params"] != "", F.concat(F.lit(";"), p["params"])).otherwise(F.lit("")),
-                      F.when(p["query"] != "", F.concat(F.lit("?"), p["query"])).otherwise(F.lit("")))
+    return rules.withColumn("rx", _pattern_regex(F.col("pattern")))
+
+
+def apply_robots(requests: DataFrame, rules: DataFrame, url_col: str = "url",
+                 id_col: str = "request_id") -> DataFrame:
+    """``id_col``, allowed for each request with an absolute http(s) URL, given ``agent_rules``.
+
+    The longest matching pattern wins, allow wins ties and no match (or no
+    robots file) allows (RFC 9309).
+    """
+    # path (with parameters) plus '?query' when there is one
+    path = F.regexp_extract(F.col(url_col), U.URL_PATTERN, 5)
+    query = F.regexp_extract(F.col(url_col), U.URL_PATTERN, 6)
+    target = F.concat(F.when(path == "", F.lit("/")).otherwise(path), F.when(query != "?", query).otherwise(F.lit("")))
     reqs = (requests.where(U.is_absolute_http(F.col(url_col)))
             .select(id_col, U.url_origin(F.col(url_col)).alias("origin"), target.alias("target")))
-    # rules are a few lines per site: broadcast them when their count is proven small
-    hits = reqs.join(broadcast_if_small(rules.cache()), "origin").where(F.expr("target rlike rx"))
+    hits = reqs.join(rules, "origin").where(F.expr("target rlike rx"))
     best = hits.groupBy(id_col).agg(
         F.max_by("allow", F.struct(F.length("pattern"), F.col("allow").cast("int"))).alias("allow"))
     return (reqs.select(id_col).join(best, id_col, "left")
             .select(id_col, F.coalesce("allow", F.lit(True)).alias("allowed")))
+
+
+def robots_verdicts(requests: DataFrame, captures: DataFrame, agent: str,
+                    url_col: str = "url", id_col: str = "request_id") -> DataFrame:
+    """``id_col``, allowed for each request with an absolute http(s) URL."""
+    # rules are a few lines per site: broadcast them when their count is proven small
+    rules = broadcast_if_small(agent_rules(captures, agent).cache())
+    return apply_robots(requests, rules, url_col, id_col)

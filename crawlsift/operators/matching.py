@@ -83,11 +83,10 @@ def redirect_edges(answer_table: DataFrame, site: StoreSite = DEFAULT_SITE,
     """
     red = answer_table.where(F.col("status").isin(*site.redirect_statuses)
                              & F.col("location").isNotNull() & (F.col("location") != ""))
-    target = U.resolve_url(F.col("url"), F.col("location"))
+    red = U.resolve_url(red, "url", "location", "next_url")
     if repair is not None:
         red = red.join(repair.select("capture_id", "repaired_url"), "capture_id", "left")
-        target = F.coalesce(F.col("repaired_url"), target)
-    red = red.withColumn("next_url", target)
+        red = red.withColumn("next_url", F.coalesce(F.col("repaired_url"), F.col("next_url")))
     return red.select("url_key", "url", "status", "next_url", U.url_key(F.col("next_url")).alias("next_key"))
 
 

@@ -77,14 +77,18 @@ def result_links(captures: DataFrame) -> DataFrame:
 
 
 def parse_store_pages(captures: DataFrame, site: StoreSite = DEFAULT_SITE,
-                      fields: list[str] | None = None) -> DataFrame:
-    """capture_id, url, fetched_at, passed and the game fields of every 2xx store page."""
+                      fields: list[str] | None = None, dedupe: bool = True) -> DataFrame:
+    """capture_id, url, fetched_at, passed and the game fields of every 2xx store page.
+
+    ``dedupe=False`` keeps repeated deliveries (for callers that collapse them anyway).
+    """
     specs = site.game_fields if fields is None else {
         k: site.game_fields[k] for k in ["app_id", *fields] if k in site.game_fields}
     parsed = extract(ok_pages(captures, "store"), "body", fields=specs,
                      keep=["capture_id", "url", "fetched_at"])
     passed = F.coalesce(F.col("app_id") != "", F.lit(False))
-    return parsed.withColumn("passed", passed).dropDuplicates(["capture_id"])
+    parsed = parsed.withColumn("passed", passed)
+    return parsed.dropDuplicates(["capture_id"]) if dedupe else parsed
 
 
 def app_id_gate(captures: DataFrame, site: StoreSite = DEFAULT_SITE) -> DataFrame:

@@ -87,9 +87,8 @@ def store_request_urls(links: DataFrame, snr, site: StoreSite = DEFAULT_SITE) ->
                    for k, v in site.store_params],
                  F.struct(F.lit("snr").alias("key"), F.coalesce(snr_col, F.lit("")).alias("value")))
     absolute = F.col("href").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]")
-    return links.where(F.col("href").isNotNull()).select(
-        "capture_id", "pos", "href",
-        F.when(absolute, U.merge_query(F.col("href"), ov)).alias("url"))
+    merged = U.merge_query(links.where(F.col("href").isNotNull()), "href", ov, "__merged")
+    return merged.select("capture_id", "pos", "href", F.when(absolute, F.col("__merged")).alias("url"))
 
 
 def first_review_requests(app_ids: DataFrame, jobs: DataFrame, token: DataFrame,
@@ -125,14 +124,11 @@ def form_query(inputs) -> F.Column:
 def next_review_requests(forms: DataFrame) -> DataFrame:
     """Next page of each review page with a usable form: capture_id, app_id, next_url."""
     usable = forms.where(F.col("action").isNotNull() & (F.col("action") != ""))
-    return usable.select("capture_id", "app_id",
-                         U.with_query(F.col("action"), form_query(F.col("inputs"))).alias("next_url"))
+    built = U.with_query(usable, "action", form_query(F.col("inputs")), "next_url")
+    return built.select("capture_id", "app_id", "next_url")
 
 
 def url_components(requests: DataFrame) -> DataFrame:
     """request_id, the six URL parts and the ordered decoded query pairs of every logged URL."""
-    p = U.url_parts(F.col("url"))
-    return requests.where(F.col("url").isNotNull()).select(
-        "request_id", p["scheme"].alias("scheme"), p["netloc"].alias("netloc"),
-        p["path"].alias("path"), p["params"].alias("params"), p["query"].alias("query"),
-        p["fragment"].alias("fragment"), U.query_pairs(p["query"]).alias("pairs"))
+    staged = U.with_parts(requests.where(F.col("url").isNotNull()), "url", "__p")
+    return staged.select("request_id", "__p.*", U.query_pairs(F.col("__p.query")).alias("pairs"))

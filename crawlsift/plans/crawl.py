@@ -20,9 +20,9 @@ from crawlsift.functions import urls as U
 from crawlsift.operators import matching as M
 from crawlsift.operators import pages as P
 from crawlsift.operators import requests as R
-from crawlsift.operators.filters import domain_allowed, robots_verdicts
+from crawlsift.operators.filters import agent_rules, apply_robots, domain_allowed
 from crawlsift.operators.traversal import follow_chains
-from crawlsift.plans.util import cut_lineage
+from crawlsift.plans.util import broadcast_if_small, cut_lineage
 from crawlsift.site import DEFAULT_SITE, StoreSite
 
 log = logging.getLogger(__name__)
@@ -72,6 +72,10 @@ class CrawlRun:
         return cut_lineage(M.redirect_resolution(self.captures, self.site, repair,
                                                  answer_table=self.answers))
 
+    @cached_property
+    def robots(self) -> DataFrame:
+        return broadcast_if_small(cut_lineage(agent_rules(self.captures, self.site.user_agent)))
+
     @cached_property
     def token(self) -> DataFrame:
         return cut_lineage(P.current_token(self.captures, self.site))
@@ -97,7 +101,7 @@ class CrawlRun:
         r = r.join(red, "url_key", "left")
         urls = r.select("url").unionByName(r.select(F.col("final_url").alias("url"))).where(
             F.col("url").isNotNull()).distinct()
-        verdicts = robots_verdicts(urls, self.captures, self.site.user_agent, "url", "url")
+        verdicts = apply_robots(urls, self.robots, "url", "url")
         v1 = verdicts.select("url", F.col("allowed").alias("robots_ok"))
         v2 = verdicts.select(F.col("url").alias("final_url"), F.col("allowed").alias("final_robots_ok"))
         r = r.join(v1, "url", "left").join(v2, "final_url", "left")

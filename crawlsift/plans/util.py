@@ -25,3 +25,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the checkpointed frame."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a frame that several later steps read (memory first, disk beyond).
+
+    Lost blocks are recomputed from the frame's lineage, which stays short
+    because iterative steps cut theirs with :func:`cut_lineage`.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

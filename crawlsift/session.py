@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     # page bodies can be tens of kilobytes: keep Arrow batches to the Python pass small
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
 }
 
 
