@@ -124,3 +124,18 @@ def robots_verdicts(requests: DataFrame, captures: DataFrame, agent: str,
     # rules are a few lines per site: broadcast them when their count is proven small
     rules = broadcast_if_small(agent_rules(captures, agent).cache())
     return apply_robots(requests, rules, url_col, id_col)
+
+
+# Reference SQL (DuckDB, tables as views) of the allow-list over the request log
+# with the store and community hosts.
+ALLOWED_DOMAIN_FILTER_SQL = """
+WITH hosts AS (
+  SELECT *, lower(regexp_extract(regexp_extract(url, '^(([^:/?#]+):)?(//([^/?#]*))?', 4),
+                                 '^(?:[^@]*@)?(\\[[^\\]]*\\]|[^:]*)', 1)) AS host
+  FROM request_log
+)
+SELECT request_id, job_id, kind, url, dont_filter FROM hosts
+WHERE dont_filter
+   OR host IN ('store.gamebazaar.test', 'community.gamebazaar.test')
+   OR ends_with(host, '.store.gamebazaar.test') OR ends_with(host, '.community.gamebazaar.test')
+"""

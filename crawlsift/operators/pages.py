@@ -133,3 +133,21 @@ def pagination_forms(parsed_reviews: DataFrame) -> DataFrame:
     inputs = F.transform("inputs", lambda i: F.struct(i["name"].alias("name"),
                                                       i["value"].alias("value")))
     return parsed_reviews.select("capture_id", "app_id", "action", inputs.alias("inputs"))
+
+
+# Reference SQL (DuckDB, tables as views) of the catalogue size of every fetched envelope.
+CATALOG_SIZE_SQL = """
+WITH pages AS (
+  SELECT DISTINCT capture_id, url, body FROM captures
+  WHERE kind IN ('count', 'search') AND status BETWEEN 200 AND 299
+), typed AS (
+  SELECT capture_id, url, body,
+         coalesce(try(json_type(body)) = 'OBJECT', false) AS is_object
+  FROM pages
+)
+SELECT capture_id, url, NOT is_object AS bad_json,
+       CASE WHEN is_object AND json_type(body, '$.total_count') IN ('BIGINT', 'UBIGINT')
+                 AND CAST(json_extract(body, '$.total_count') AS BIGINT) <> 0
+            THEN CAST(json_extract(body, '$.total_count') AS BIGINT) END AS total_count
+FROM typed
+"""

@@ -132,3 +132,16 @@ def url_components(requests: DataFrame) -> DataFrame:
     """request_id, the six URL parts and the ordered decoded query pairs of every logged URL."""
     staged = U.with_parts(requests.where(F.col("url").isNotNull()), "url", "__p")
     return staged.select("request_id", "__p.*", U.query_pairs(F.col("__p.query")).alias("pairs"))
+
+
+# Reference SQL (DuckDB, tables as views) of the resolved crawl job parameters.
+CRAWL_JOB_PARAMETERS_SQL = """
+SELECT job_id,
+       CAST(COALESCE(NULLIF(per_page, 0), 100) AS INTEGER) AS per_page,
+       COALESCE(NULLIF(filter_language, ''), 'all') AS language,
+       COALESCE(total_count = 0, true) AS needs_count,
+       CASE WHEN COALESCE(total_count = 0, true) THEN NULL
+            WHEN total_count > 0 THEN CAST(ceil(total_count / COALESCE(NULLIF(per_page, 0), 100)) AS BIGINT)
+            ELSE 0 END AS search_pages
+FROM crawl_jobs
+"""

@@ -123,3 +123,9 @@ class Tables:
     @property
     def games_feed(self) -> DataFrame:
         return read_games_feed(self.spark, self.path("games_feed"))
+
+
+# Reference SQL (DuckDB, tables as views) of a batch capture scan: every row, unchanged.
+CAPTURE_SCAN_SQL = """
+SELECT capture_id, url, status, location, body, fetched_at, kind, app_id FROM captures
+"""

@@ -176,3 +176,13 @@ def stream_review_records_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return stream_review_records(spark, table_path(tables_dir, "captures"),
                                  run_folder(spark, "stream_review_records"))
 
+
+# Reference SQL (DuckDB, tables as views) of the final hourly fetch counts.
+FETCH_STATUS_COUNTS_SQL = """
+SELECT date_trunc('hour', fetched_at) AS window_start, kind,
+       CASE CAST(floor(status / 100) AS INTEGER) WHEN 2 THEN '2xx' WHEN 3 THEN '3xx' WHEN 4 THEN '4xx'
+            WHEN 5 THEN '5xx' ELSE 'other' END AS status_class,
+       count(DISTINCT capture_id) AS fetches
+FROM captures
+GROUP BY ALL
+"""
