@@ -170,3 +170,30 @@ def approx_distinct_urls_per_host(spark: SparkSession, tables_dir: str) -> DataF
     return meta.groupBy("host").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("url_key", 12)).cast("bigint").alias("urls"),
         F.count_distinct("capture_id").cast("bigint").alias("fetches"))
+
+
+def similar_games_from(games: DataFrame, k: int = 5) -> DataFrame:
+    """For each game the ``k`` games with the highest Jaccard similarity of tag sets.
+
+    Pairs are found through the tag index (games sharing a tag), so pairs
+    without a shared tag, whose similarity is 0, are never formed.
+    """
+    tags = tag_rows(games)
+    sizes = tags.groupBy("app_id").agg(F.count("*").alias("n"))
+    a, b = tags.alias("a"), tags.alias("b")
+    shared = (a.join(b, (F.col("a.tag") == F.col("b.tag")) & (F.col("a.app_id") != F.col("b.app_id")))
+              .groupBy(F.col("a.app_id").alias("app_id"), F.col("b.app_id").alias("other_app_id"))
+              .agg(F.count("*").alias("shared")))
+    sa = sizes.select("app_id", F.col("n").alias("na"))
+    sb = sizes.select(F.col("app_id").alias("other_app_id"), F.col("n").alias("nb"))
+    scored = (shared.join(sa, "app_id").join(sb, "other_app_id")
+              .select("app_id", "other_app_id",
+                      (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("similarity")))
+    w = Window.partitionBy("app_id").orderBy(F.desc("similarity"), F.asc("other_app_id"))
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("app_id", F.col("rank").cast("int"), "other_app_id",
+                         F.col("similarity").cast("double"))
+
+
+def similar_games_by_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similar_games_from(_jobs().games_dataset(spark, tables_dir))
