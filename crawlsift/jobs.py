@@ -29,11 +29,28 @@ DEFAULT_JOB = 101
 SITE = DEFAULT_SITE
 
 
+# Replays of a crawl job already computed in this application, shared by every report on it.
+# Their tables are checkpointed in the shared checkpoint folder, so reuse reads files, not memory.
+_RUNS: dict[tuple, CrawlRun] = {}
+
+
 def _run(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB, with_reviews: bool = True,
          repair_redirects: bool = False) -> CrawlRun:
-    t = Tables(spark, tables_dir)
-    return CrawlRun(t.crawl_jobs, t.captures, job_id, SITE, with_reviews=with_reviews,
-                    repair_redirects=repair_redirects)
+    key = (spark.sparkContext.applicationId, tables_dir, job_id, with_reviews, repair_redirects)
+    run = _RUNS.get(key)
+    if run is None:
+        t = Tables(spark, tables_dir)
+        run = _RUNS[key] = CrawlRun(t.crawl_jobs, t.captures, job_id, SITE, with_reviews=with_reviews,
+                                    repair_redirects=repair_redirects)
+        for other_key, other in _RUNS.items():
+            if other is not run and other_key[1] == tables_dir and other_key[4] == repair_redirects:
+                run.share_pages(other)
+    return run
+
+
+def forget_runs() -> None:
+    """Drop the shared replays, so the next job recomputes its crawl from the tables."""
+    _RUNS.clear()
 
 
 # -- scans and page readers ----------------------------------------------------
@@ -287,8 +304,9 @@ def crawl_both_datasets(spark: SparkSession, tables_dir: str, job_id: int = DEFA
     reviews_run = CrawlRun(t.crawl_jobs, t.captures, job_id, SITE, with_reviews=True)
     # the games crawl allows only the store host; both runs share the parsed pages and answers
     games_run = CrawlRun(t.crawl_jobs, t.captures, job_id, SITE, with_reviews=False)
-    for name in ("answers", "redirects", "token", "store_pages", "review_pages"):
-        games_run.__dict__[name] = getattr(reviews_run, name)
+    for name in CrawlRun.SHARED:
+        getattr(reviews_run, name)
+    games_run.share_pages(reviews_run)
     out = run_folder(spark, f"crawl_both_datasets/job={job_id}")
     FD.write_feed(games_run.games, f"{out}/games")
     FD.write_feed(reviews_run.reviews, f"{out}/reviews")

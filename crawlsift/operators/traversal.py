@@ -52,6 +52,4 @@ def follow_chains(seeds: DataFrame, edges: DataFrame, max_rounds: int = 64) -> D
             F.col("a.key").alias("key"), F.col("b.next_key").alias("next_key"),
             F.col("b.next_url").alias("next_url")))
         step *= 2
-        if jump.isEmpty():
-            break
     return reached

@@ -47,6 +47,9 @@ class CrawlRun:
     reached review pages, reviews and rejects.
     """
 
+    # job-independent tables: answers, redirects, robots rules, token and parsed pages
+    SHARED = ("answers", "redirects", "robots", "token", "store_pages", "review_pages")
+
     def __init__(self, jobs: DataFrame, captures: DataFrame, job_id: int,
                  site: StoreSite = DEFAULT_SITE, domains: tuple[str, ...] | None = None,
                  repair_redirects: bool = False, with_reviews: bool = True):
@@ -58,6 +61,12 @@ class CrawlRun:
         self.repair_redirects = repair_redirects
         self.job = jobs.where(F.col("job_id") == job_id)
 
+    def share_pages(self, other: "CrawlRun") -> None:
+        """Reuse the job-independent tables another replay over the same captures computed."""
+        for name in self.SHARED:
+            if name in other.__dict__ and name not in self.__dict__:
+                self.__dict__[name] = other.__dict__[name]
+
     # -- shared, job-independent tables ------------------------------------
     @cached_property
     def answers(self) -> DataFrame:
