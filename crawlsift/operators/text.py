@@ -95,7 +95,7 @@ def release_year(c) -> Column:
     """The last maximal four-digit run of digits, when it lies in 1970-2100."""
     col = F.col(c) if isinstance(c, str) else c
     runs = F.filter(F.regexp_extract_all(col, F.lit(r"(\d+)"), 1), lambda r: F.length(r) == 4)
-    year = F.element_at(runs, -1).cast("int")
+    year = F.try_element_at(runs, F.lit(-1)).cast("int")
     return F.when(year.between(1970, 2100), year)
 
 

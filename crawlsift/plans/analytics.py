@@ -124,7 +124,12 @@ def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pairs are formed within one game's distinct tag set, which a store page
     bounds (a few dozen tags), so a game adds at most a fixed number of pairs.
     """
-    tags = tag_rows(_jobs().games_dataset(spark, tables_dir))
+    return tag_pairs_from(_jobs().games_dataset(spark, tables_dir))
+
+
+def tag_pairs_from(games: DataFrame) -> DataFrame:
+    """tag_a < tag_b and the number of distinct games carrying both."""
+    tags = tag_rows(games)
     a, b = tags.alias("a"), tags.alias("b")
     pairs = a.join(b, (F.col("a.app_id") == F.col("b.app_id")) & (F.col("a.tag") < F.col("b.tag")))
     return pairs.groupBy(F.col("a.tag").alias("tag_a"), F.col("b.tag").alias("tag_b")).agg(
