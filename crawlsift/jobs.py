@@ -18,7 +18,7 @@ from crawlsift.operators import pages as P
 from crawlsift.operators import requests as R
 from crawlsift.operators.extract import extract_fields, extract_records
 from crawlsift.operators.filters import domain_allowed, filter_allowed_domains, robots_rules, robots_verdicts
-from crawlsift.operators.text import TextSpec, collapse_space, html_texts
+from crawlsift.operators.text import TextSpec, collapse_space, html_texts, strip_space
 from crawlsift.plans.crawl import CrawlRun
 from crawlsift.session import run_folder
 from crawlsift.site import DEFAULT_SITE
@@ -433,7 +433,7 @@ def review_text_clean(spark: SparkSession, tables_dir: str, job_id: int = DEFAUL
         "posted": TextSpec("content", select=".date_posted"),
         "text": TextSpec("content", skip=".date_posted", br=" "),
     }, keep=["app_id"])
-    return texts.select("app_id", F.trim("posted").alias("posted"),
+    return texts.select("app_id", strip_space("posted").alias("posted"),
                         F.when(F.col("text").isNotNull(), F.coalesce(collapse_space("text"), F.lit("")))
                         .alias("text"))
 
