@@ -150,13 +150,21 @@ def reviewer_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviewer_votes_from(_jobs().reviews_dataset(spark, tables_dir))
 
 
-def approx_distinct_reviewers_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct reviewers per game from mergeable HLL sketches (about 1.6% standard error)."""
-    r = reviewer_rows(_jobs().reviews_dataset(spark, tables_dir))
+def distinct_reviewers_from(reviews: DataFrame) -> DataFrame:
+    """Distinct reviewers per game from mergeable HLL sketches (about 1.6% standard error).
+
+    Sketches are built per task and merged, so a game with very many reviews
+    never gathers its reviewers in one place; small counts stay exact.
+    """
+    r = reviewer_rows(reviews)
     return r.groupBy("app_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("miniprofile", 12)).cast("bigint").alias("reviewers"))
 
 
+def approx_distinct_reviewers_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distinct_reviewers_from(_jobs().reviews_dataset(spark, tables_dir))
+
+
 def approx_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact count and sketch-based median and 90th percentile of hours per game."""
     r = _jobs().reviews_dataset(spark, tables_dir).withColumn("h", first_number("hours"))

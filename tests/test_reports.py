@@ -92,12 +92,9 @@ def test_tag_pairs_match_brute_force(spark):
 
 
 def test_sketch_counts_are_exact_when_small(spark):
-    from crawlsift.plans.analytics import reviewer_rows
+    from crawlsift.plans.analytics import distinct_reviewers_from
 
     rows = [(str(g), None, "Recommended", None, None, None, None, f" {u} ")
             for g in range(30) for u in range(g * 3 + 1) for _ in range(2)]
-    r = reviewer_rows(spark.createDataFrame(rows, REVIEWS_SCHEMA))
-    from pyspark.sql import functions as F
-
-    got = r.groupBy("app_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("miniprofile", 12)).alias("n"))
-    assert {x.app_id: x.n for x in got.collect()} == {str(g): g * 3 + 1 for g in range(30)}
+    got = distinct_reviewers_from(spark.createDataFrame(rows, REVIEWS_SCHEMA))
+    assert {x.app_id: x.reviewers for x in got.collect()} == {str(g): g * 3 + 1 for g in range(30)}
