@@ -40,11 +40,13 @@ def url_parts(url) -> Column:
     ))
 
 
+# Scheme (optional), then '//' and the authority's host, without user info or port.
+HOST_PATTERN = r"^(?:[^:/?#]+:)?//(?:[^@/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
+
+
 def url_host(url) -> Column:
-    """Host of an absolute URL, lower-cased, without user info or port; null if none."""
-    netloc = _group(_col(url), 4)
-    host = F.lower(F.regexp_extract(netloc, r"^(?:[^@]*@)?(\[[^\]]*\]|[^:]*)", 1))
-    return F.when(host != "", host)
+    """Host of a URL with an authority, lower-cased, without user info or port; null if none."""
+    return F.nullif(F.lower(F.regexp_extract(_col(url), HOST_PATTERN, 1)), F.lit(""))
 
 
 def url_origin(url) -> Column:
@@ -167,14 +169,13 @@ def url_key(url) -> Column:
 
     Scheme and host are lower-cased, the fragment is dropped and the query
     pieces are sorted by key, then value (an empty query equals none);
-    everything else stays as written.
+    everything else stays as written. Each part is referenced once, so the
+    expression stays small wherever the key is used.
     """
     u = _col(url)
-    scheme = _group(u, 2)
-    has_authority = _group(u, 3) != ""
-    netloc = _group(u, 4)
-    userinfo = F.regexp_extract(netloc, r"^([^@]*@)?", 1)
-    hostport = F.substring(netloc, F.length(userinfo) + 1, F.length(netloc))
+    authority = _group(u, 3)
+    prefix = F.regexp_extract(authority, r"^(//(?:[^@]*@)?)", 1)
+    hostport = F.lower(F.regexp_replace(authority, r"^//(?:[^@]*@)?", ""))
     pieces = F.filter(F.split(_group(u, 7), "&"), lambda s: s != "")
     ordered = F.transform(
         F.array_sort(F.transform(pieces, lambda s: F.struct(
@@ -184,13 +185,8 @@ def url_key(url) -> Column:
         ))),
         lambda x: x["s"],
     )
-    query = F.array_join(ordered, "&")
-    return F.when(u.isNotNull(), F.concat(
-        F.when(scheme != "", F.concat(F.lower(scheme), F.lit(":"))).otherwise(F.lit("")),
-        F.when(has_authority, F.concat(F.lit("//"), userinfo, F.lower(hostport))).otherwise(F.lit("")),
-        _group(u, 5),
-        F.when(query != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
-    ))
+    query = F.regexp_replace(F.concat(F.lit("?"), F.array_join(ordered, "&")), r"^\?$", "")
+    return F.concat(F.lower(_group(u, 1)), prefix, hostport, _group(u, 5), query)
 
 
 def _remove_dot_segments(path: Column) -> Column:

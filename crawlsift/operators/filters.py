@@ -11,12 +11,10 @@ from crawlsift.plans.util import broadcast_if_small
 
 def domain_allowed(url, domains: tuple[str, ...] | list[str]) -> Column:
     """True when the URL's host is one of ``domains`` or a subdomain of one."""
-    host = U.url_host(url)
-    cond = F.lit(False)
-    for d in domains:
-        d = d.lower()
-        cond = cond | (host == d) | host.endswith("." + d)
-    return F.coalesce(cond, F.lit(False))
+    import re
+
+    names = "|".join(re.escape(d.lower()) for d in domains)
+    return F.coalesce(U.url_host(url).rlike(rf"^(?:.*\.)?(?:{names})$"), F.lit(False))
 
 
 def filter_allowed_domains(requests: DataFrame, domains, url_col: str = "url",

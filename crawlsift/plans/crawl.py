@@ -59,6 +59,7 @@ class CrawlRun:
         self.site = site
         self.domains = tuple(domains or (site.reviews_domains if with_reviews else site.games_domains))
         self.repair_redirects = repair_redirects
+        self.with_reviews = with_reviews
         self.job = jobs.where(F.col("job_id") == job_id)
 
     def share_pages(self, other: "CrawlRun") -> None:
@@ -105,9 +106,9 @@ class CrawlRun:
         http_status that applies; the final URL of a redirect is checked for
         domain and robots as well.
         """
-        r = reqs.withColumn("url_key", U.url_key(F.col("url")))
         red = self.redirects.select("url_key", "final_url", "final_key", F.col("outcome").alias("r_outcome"))
-        r = r.join(red, "url_key", "left")
+        # the requests are read several times below: materialise them once
+        r = cut_lineage(reqs.withColumn("url_key", U.url_key(F.col("url"))).join(red, "url_key", "left"))
         urls = r.select("url").unionByName(r.select(F.col("final_url").alias("url"))).where(
             F.col("url").isNotNull()).distinct()
         verdicts = apply_robots(urls, self.robots, "url", "url")
@@ -261,6 +262,17 @@ class CrawlRun:
             self.store.where(F.col("reason").isNotNull()).select(job, "kind", F.col("url_key").alias("url"), "reason"),
             self.store.where(F.col("reason").isNull() & ~F.coalesce("passed", F.lit(False)))
             .select(job, "kind", F.col("url_key").alias("url"), F.lit("missing_app_id").alias("reason")),
+        ]
+        if self.with_reviews:
+            parts += self._review_rejects(job)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        bad_links = out.where(F.col("reason") == "bad_link")
+        return out.where(F.col("reason") != "bad_link").distinct().unionByName(bad_links)
+
+    def _review_rejects(self, job) -> list[DataFrame]:
+        return [
             self.seeds.where(F.col("reason").isin("offsite", "robots"))
             .select(job, "kind", F.col("url_key").alias("url"), "reason"),
             self.chains.where(F.col("reason").isNotNull())
@@ -269,11 +281,6 @@ class CrawlRun:
             .select(job, F.lit("reviews").alias("kind"), F.col("next_key").alias("url"),
                     F.col("end_reason").alias("reason")),
         ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        bad_links = out.where(F.col("reason") == "bad_link")
-        return out.where(F.col("reason") != "bad_link").distinct().unionByName(bad_links)
 
     @cached_property
     def chain_ends(self) -> DataFrame:
@@ -300,20 +307,20 @@ class CrawlRun:
     def report(self) -> DataFrame:
         """job_id, kind, outcome, n: parsed pages, chain ends and rejects per reason."""
         job = F.lit(self.job_id).cast("bigint").alias("job_id")
-        parsed = [
-            self.catalog.where(F.col("reason").isNull()).select("kind", "served_key"),
-            self.store.where(F.col("reason").isNull()).select("kind", "served_key"),
-            self.review_page_rows.select(F.lit("reviews").alias("kind"), F.col("key").alias("served_key")),
-        ]
-        p = parsed[0].unionByName(parsed[1]).unionByName(parsed[2])
-        parsed_counts = p.groupBy("kind").agg(F.count_distinct("served_key").alias("n")).select(
+        p = (self.catalog.where(F.col("reason").isNull()).select("kind", "served_key")
+             .unionByName(self.store.where(F.col("reason").isNull()).select("kind", "served_key")))
+        if self.with_reviews:
+            p = p.unionByName(self.review_page_rows.select(F.lit("reviews").alias("kind"),
+                                                           F.col("key").alias("served_key")))
+        out = p.groupBy("kind").agg(F.count_distinct("served_key").alias("n")).select(
             job, "kind", F.lit("parsed").alias("outcome"), "n")
-        ends = self.chains.where(F.col("depth") == 0).select(
-            job, F.lit("reviews").alias("kind"), F.lit("chain_end").alias("outcome"), F.lit(1).alias("x"))
-        ends = ends.groupBy("job_id", "kind", "outcome").agg(F.count("*").alias("n"))
+        if self.with_reviews:
+            ends = self.chains.where(F.col("depth") == 0).select(
+                job, F.lit("reviews").alias("kind"), F.lit("chain_end").alias("outcome"))
+            out = out.unionByName(ends.groupBy("job_id", "kind", "outcome").agg(F.count("*").alias("n")))
         rej = self.rejects.groupBy("job_id", "kind", F.col("reason").alias("outcome")).agg(
             F.count("*").alias("n"))
-        out = parsed_counts.unionByName(ends).unionByName(rej)
+        out = out.unionByName(rej)
         return out.where(F.col("n") > 0).select("job_id", "kind", "outcome", F.col("n").cast("bigint"))
 
     def log_report(self) -> None:
