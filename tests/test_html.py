@@ -3,6 +3,7 @@
 from crawlsift.functions.html import Document, Field, Records, compile_selector, decode_entities
 from crawlsift.site import DEFAULT_SITE
 
+# made-up store and review pages for the test
 STORE_PAGE = """<body>
 <div id="appHubAppName">Ring &amp; Bolt</div>
 <div id="game_highlights" data-appid="10">
