@@ -81,12 +81,35 @@ def rating_tooltip_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.select("app_id", "rating", pct.alias("percent_positive"), total.alias("review_total"))
 
 
-def hours_played_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reviews = _jobs().reviews_dataset(spark, tables_dir).withColumn("h", first_number("hours"))
-    return reviews.where(F.col("h").isNotNull()).groupBy("app_id").agg(
+def exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of ``value`` per ``key`` (mean of the two middle values when n is even).
+
+    Works on the histogram of distinct values per key, built with map-side
+    counting, so a key with very many rows costs as much as its number of
+    distinct values, never all of its rows in one task.
+    """
+    hist = values.groupBy(key, value).agg(F.count("*").alias("c"))
+    w = Window.partitionBy(key).orderBy(value)
+    cum = (hist.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("n", F.sum("c").over(Window.partitionBy(key))))
+    lo = F.floor((F.col("n") + 1) / 2)
+    hi = F.floor(F.col("n") / 2) + 1
+    mids = cum.groupBy(key).agg(F.min(F.when(F.col("cum") >= lo, F.col(value))).alias("lo"),
+                                F.min(F.when(F.col("cum") >= hi, F.col(value))).alias("hi"))
+    return mids.select(key, ((F.col("lo") + F.col("hi")) / 2).cast("double").alias("median"))
+
+
+def hours_played_stats_from(reviews: DataFrame) -> DataFrame:
+    h = reviews.withColumn("h", first_number("hours")).where(F.col("h").isNotNull()).select("app_id", "h")
+    stats = h.groupBy("app_id").agg(
         F.count("*").cast("bigint").alias("n"), F.min("h").alias("min_hours"),
-        F.max("h").alias("max_hours"), F.avg("h").alias("avg_hours"),
-        F.median("h").cast("double").alias("median_hours"))
+        F.max("h").alias("max_hours"), F.avg("h").alias("avg_hours"))
+    med = exact_median(h, "app_id", "h").withColumnRenamed("median", "median_hours")
+    return stats.join(med, "app_id")
+
+
+def hours_played_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hours_played_stats_from(_jobs().reviews_dataset(spark, tables_dir))
 
 
 def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,3 +98,25 @@ def test_sketch_counts_are_exact_when_small(spark):
             for g in range(30) for u in range(g * 3 + 1) for _ in range(2)]
     got = distinct_reviewers_from(spark.createDataFrame(rows, REVIEWS_SCHEMA))
     assert {x.app_id: x.reviewers for x in got.collect()} == {str(g): g * 3 + 1 for g in range(30)}
+
+
+def test_hours_stats_match_brute_force(spark):
+    import statistics
+
+    from crawlsift.plans.analytics import hours_played_stats_from
+
+    rng = random.Random(2)
+    rows, by_app = [], {}
+    for i in range(600):
+        app = str(rng.choice([1, 1, 1, 2, 3, 4]))
+        h = rng.choice([0.5, 1.0, 2.5, 10.0, 1204.5, 3.0])
+        rows.append((app, None, "Recommended", f"{h:,} hrs on record", None, None, None, "x"))
+        by_app.setdefault(app, []).append(h)
+    rows.append(("5", None, None, "no hours", None, None, None, None))
+    got = {r.app_id: r for r in hours_played_stats_from(spark.createDataFrame(rows, REVIEWS_SCHEMA)).collect()}
+    assert set(got) == set(by_app)
+    for app, hs in by_app.items():
+        r = got[app]
+        assert (r.n, r.min_hours, r.max_hours) == (len(hs), min(hs), max(hs))
+        assert abs(r.avg_hours - statistics.mean(hs)) < 1e-9
+        assert r.median_hours == statistics.median(hs)
