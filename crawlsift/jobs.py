@@ -352,28 +352,40 @@ def crawl_frontier_round(spark: SparkSession, tables_dir: str, job_id: int = DEF
 
 # -- ingest and feeds ---------------------------------------------------------------
 def capture_ingest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split captures into a clean table and a quarantine of bad rows with reasons."""
+    """Split captures into a clean table and a quarantine of bad rows with reasons.
+
+    One copy of each group of identical rows is checked; the other copies are
+    quarantined as duplicates. Copies are counted per input partition first,
+    so a group holding a large share of all rows is reduced where it is read
+    and its duplicate rows are written by the tasks that read them.
+    """
     caps = Tables(spark, tables_dir).captures
-    h = F.xxhash64(*caps.columns)
-    w = Window.partitionBy("capture_id", "_h").orderBy("_h")
-    ranked = caps.withColumn("_h", h).withColumn("_rn", F.row_number().over(w))
+    tagged = caps.withColumn("_h", F.xxhash64(*caps.columns)).withColumn("_p", F.spark_partition_id())
+    one_copy = tagged.dropDuplicates(["capture_id", "_h"])
     kinds = ["landing", "count", "search", "store", "reviews", "robots"]
     reason = (
-        F.when(F.col("_rn") > 1, F.lit("duplicate"))
-        .when(~U.is_absolute_http(F.col("url")), F.lit("bad_url"))
+        F.when(~U.is_absolute_http(F.col("url")), F.lit("bad_url"))
         .when(~F.coalesce(F.col("status").between(100, 599), F.lit(False)), F.lit("bad_status"))
         .when(F.col("status").between(300, 399)
               & (F.col("location").isNull() | (F.col("location") == "")), F.lit("missing_location"))
         .when(F.col("status").between(200, 299) & F.col("body").isNull(), F.lit("missing_body"))
         .when(~F.coalesce(F.col("kind").isin(*kinds), F.lit(False)), F.lit("unknown_kind"))
     )
-    checked = ranked.withColumn("reason", reason).drop("_h", "_rn")
     out = run_folder(spark, "capture_ingest")
+    checked = one_copy.withColumn("reason", reason)
     checked.write.partitionBy("reason").parquet(f"{out}/checked")
     stored = spark.read.parquet(f"{out}/checked")
-    stored.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/clean")
-    stored.where(F.col("reason").isNotNull()).select("capture_id", "url", "reason").write.parquet(
-        f"{out}/quarantine")
+    stored.where(F.col("reason").isNull()).drop("reason", "_h", "_p").write.parquet(f"{out}/clean")
+    # every copy beyond the kept one is a duplicate, emitted from the partition it was read in
+    per_part = tagged.groupBy("capture_id", "_h", "_p").agg(F.count("*").alias("c"), F.first("url").alias("url"))
+    kept = stored.select("capture_id", "_h", F.col("_p").alias("_kept_p"))
+    extra = per_part.join(kept, ["capture_id", "_h"]).select(
+        "capture_id", "url", (F.col("c") - (F.col("_p") == F.col("_kept_p")).cast("long")).alias("extra"))
+    dups = extra.where(F.col("extra") > 0).select(
+        "capture_id", "url", F.explode(F.sequence(F.lit(1).cast("long"), F.col("extra"))).alias("_i"))
+    bad = stored.where(F.col("reason").isNotNull()).select("capture_id", "url", "reason").unionByName(
+        dups.select("capture_id", "url", F.lit("duplicate").alias("reason")))
+    bad.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -86,3 +86,12 @@ def test_stream_review_records_once_per_url(spark, folder):
     caps = os.path.join(folder, "captures.parquet")
     rows = streams.stream_review_records(spark, caps, tempfile.mkdtemp(prefix="stream-test-"))
     assert rows.count() == rows.select("url", "card_index").distinct().count()
+
+
+def test_ingest_splits_every_row(spark, folder):
+    bad = jobs.capture_ingest_validation(spark, folder)
+    caps = Tables(spark, folder).captures
+    distinct_rows = caps.distinct().count()
+    dups = bad.where("reason = 'duplicate'").count()
+    assert dups == caps.count() - distinct_rows
+    assert bad.where("reason <> 'duplicate'").count() <= distinct_rows
