@@ -40,8 +40,8 @@ def follow_chains(seeds: DataFrame, edges: DataFrame, max_rounds: int = 64) -> D
         moved = reached.join(jump, "key").select(
             F.col("next_key").alias("key"), F.col("next_url").alias("url"), "label",
             (F.col("depth") + F.lit(step)).alias("depth"))
-        new = moved.join(reached.select("key"), "key", "left_anti")
-        grown = cut_lineage(_best(reached.unionByName(new)))
+        # a page already reached keeps its label: moved rows are deeper than every reached row
+        grown = cut_lineage(_best(reached.unionByName(moved)))
         m = grown.count()
         reached = grown
         if m == n:
