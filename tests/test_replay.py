@@ -94,3 +94,19 @@ def test_games_only_replay_allows_the_store_host(spark):
     assert run.games.count() == 3
     assert {r.outcome for r in run.report().collect()} == {"parsed", "bad_link", "offsite"}
     assert run.rejects.where(F.col("kind") == "reviews").count() == 0
+
+
+def test_moved_app_redirect_repair_in_replay(spark):
+    jobs, captures = build(spark)
+    moved_first = SITE.review_url_format % (11, "1_2", "all")
+    extra = [
+        (900, moved_first, 302, f"{COMMUNITY}/app/511/", None, T0 + dt.timedelta(days=1), "reviews", "11"),
+        (901, f"{COMMUNITY}/app/511/reviews/?filterLanguage=all&l=english", 200, None,
+         review_page(["Not Recommended"]), T0, "reviews", "511"),
+    ]
+    captures = captures.unionByName(spark.createDataFrame(extra, CAPTURES_SCHEMA))
+    plain = CrawlRun(jobs, captures, 101)
+    assert {r.app_id: r.end_reason for r in plain.chain_ends.collect()}["11"] == "not_captured"
+    repaired = CrawlRun(jobs, captures, 101, repair_redirects=True)
+    got = sorted((r.app_id, r.title) for r in repaired.reviews.where("app_id = '11'").collect())
+    assert got == [("11", "Not Recommended")]
