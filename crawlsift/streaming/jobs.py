@@ -115,10 +115,25 @@ def stream_new_games(spark: SparkSession, captures_path: str, out_dir: str,
                        F.col("f.url").alias("first_url"), F.size("keys").cast("bigint").alias("pages"))
 
 
-def game_record_stream(captures: DataFrame, site: StoreSite = DEFAULT_SITE) -> DataFrame:
+def once_per_url(pages: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+    """Keep the first arrival of each canonical URL (column ``url_key``).
+
+    By default the keys seen are kept for good (exact, and late rows still
+    count). With ``dedupe_within`` (for example ``"2 days"``) the state is
+    bounded by a watermark on fetch time: repeats further apart than that may
+    pass again, and rows later than the watermark are dropped.
+    """
+    if dedupe_within is None:
+        return pages.dropDuplicates(["url_key"])
+    return (pages.withWatermark("fetched_at", dedupe_within)
+            .dropDuplicatesWithinWatermark(["url_key"]))
+
+
+def game_record_stream(captures: DataFrame, site: StoreSite = DEFAULT_SITE,
+                       dedupe_within: str | None = None) -> DataFrame:
     """Game records of arriving store pages, once per canonical URL."""
     pages = P.parse_store_pages(captures, site, dedupe=False).where("passed")
-    once = pages.withColumn("url_key", U.url_key(F.col("url"))).dropDuplicates(["url_key"])
+    once = once_per_url(pages.withColumn("url_key", U.url_key(F.col("url"))), dedupe_within)
     return once.select("url", "fetched_at", *site.game_fields.keys())
 
 
@@ -131,10 +146,11 @@ def stream_game_records(spark: SparkSession, captures_path: str, out_dir: str,
     return spark.read.schema(records.schema).json(f"{out_dir}/sink")
 
 
-def review_record_stream(captures: DataFrame, site: StoreSite = DEFAULT_SITE) -> DataFrame:
+def review_record_stream(captures: DataFrame, site: StoreSite = DEFAULT_SITE,
+                         dedupe_within: str | None = None) -> DataFrame:
     """Review rows of arriving review pages; each canonical URL is read from one capture only."""
     pages = P.ok_pages(captures, "reviews").withColumn("url_key", U.url_key(F.col("url")))
-    once = pages.dropDuplicates(["url_key"])
+    once = once_per_url(pages, dedupe_within)
     parsed = extract(once, "body", records={"cards": Records(site.card_selector, site.card_fields)},
                      keep=["url", "app_id"])
     cards = parsed.select("url", "app_id", F.inline("cards")).withColumnRenamed("pos", "card_index")

@@ -95,3 +95,18 @@ def test_ingest_splits_every_row(spark, folder):
     dups = bad.where("reason = 'duplicate'").count()
     assert dups == caps.count() - distinct_rows
     assert bad.where("reason <> 'duplicate'").count() <= distinct_rows
+
+
+def test_watermarked_dedupe_runs(spark, folder):
+    from crawlsift.sources.tables import CAPTURES_SCHEMA, read_table
+
+    stream = read_table(spark, os.path.join(folder, "captures.parquet"), CAPTURES_SCHEMA, streaming=True)
+    records = streams.review_record_stream(stream, dedupe_within="30 days")
+    out = tempfile.mkdtemp(prefix="stream-test-")
+    q = (records.writeStream.format("memory").queryName(f"wm_{os.path.basename(folder).replace('.', '_')}")
+         .option("checkpointLocation", out).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.table(f"wm_{os.path.basename(folder).replace('.', '_')}")
+    exact = streams.stream_review_records(spark, os.path.join(folder, "captures.parquet"),
+                                          tempfile.mkdtemp(prefix="stream-test-"))
+    assert got.select("url").distinct().count() == exact.select("url").distinct().count()
