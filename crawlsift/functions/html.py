@@ -33,6 +33,8 @@ CLOSES_P = frozenset(
     "main menu nav ol p pre section table ul".split()
 )
 SCOPE_LIMIT = frozenset("applet button caption html marquee object table td template th".split())
+# Start tags that may close open elements.
+_IMPLIES_END = CLOSES_P | frozenset("li dt dd option td th tr a".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -127,44 +129,57 @@ class Document:
 
     def _parse(self, src: str) -> None:
         stack = [self.root]
+        elements = self.elements
         pos = 0
         n = len(src)
         search = _TOKEN.search
+        attr_iter = _ATTR.finditer
+        entity_sub = _ENTITY.sub
+        void, raw_end, implies = VOID, _RAW_END, _IMPLIES_END
         while pos < n:
             m = search(src, pos)
+            s = m.start() if m is not None else n
+            if s > pos:
+                text = src[pos:s]
+                if "&" in text:
+                    text = entity_sub(_entity, text)
+                kids = stack[-1].kids
+                if kids and type(kids[-1]) is str:
+                    kids[-1] += text
+                else:
+                    kids.append(text)
             if m is None:
-                self._text(stack[-1], decode_entities(src[pos:]))
                 break
-            s = m.start()
-            if s > pos:
-                self._text(stack[-1], decode_entities(src[pos:s]))
             pos = m.end()
-            end_name = m.group(1)
-            start_name = m.group(2)
+            end_name, start_name, attr_text = m.groups()
             if start_name is not None:
                 tag = start_name.lower()
-                self._implied_end(stack, tag, s)
+                if tag in implies:
+                    self._implied_end(stack, tag, s)
                 attrs: dict[str, str] = {}
-                for am in _ATTR.finditer(m.group(3)):
-                    name = am.group(1).lower()
-                    if name in attrs:
-                        continue
-                    v = am.group(2)
-                    if v is None:
-                        v = ""
-                    elif v[:1] in ("'", '"'):
-                        v = v[1:-1]
-                    attrs[name] = decode_entities(v)
+                if attr_text and not attr_text.isspace():
+                    for am in attr_iter(attr_text):
+                        name = am.group(1).lower()
+                        if name in attrs:
+                            continue
+                        v = am.group(2)
+                        if v is None:
+                            v = ""
+                        elif v[:1] in ("'", '"'):
+                            v = v[1:-1]
+                        if "&" in v:
+                            v = entity_sub(_entity, v)
+                        attrs[name] = v
                 parent = stack[-1]
-                node = Node(tag, attrs, s, parent, len(self.elements))
-                self.elements.append(node)
+                node = Node(tag, attrs, s, parent, len(elements))
+                elements.append(node)
                 parent.kids.append(node)
-                if tag in VOID:
+                if tag in void:
                     node.end = pos
                     continue
                 stack.append(node)
-                if tag in _RAW_END:
-                    em = _RAW_END[tag].search(src, pos)
+                if tag in raw_end:
+                    em = raw_end[tag].search(src, pos)
                     stop = em.start() if em else n
                     body = src[pos:stop]
                     self._text(node, body if tag in RAW_TEXT else decode_entities(body))
@@ -179,7 +194,7 @@ class Document:
                 stack[-1].kids.append(_COMMENT)
         self._close_through(stack, 1, n, None)
         self.root.end = n
-        self.root.last = len(self.elements)
+        self.root.last = len(elements)
 
     def _implied_end(self, stack, tag, at):
         if tag in CLOSES_P:
