@@ -129,8 +129,8 @@ def catalog_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     caps = Tables(spark, tables_dir).captures
-    links = P.result_links(caps).crossJoin(F.broadcast(P.current_token(caps, SITE)))
-    return R.store_request_urls(links, F.col("snr"), SITE)
+    snr = P.current_token(caps, SITE).select("snr").scalar()
+    return R.store_request_urls(P.result_links(caps), snr, SITE)
 
 
 def first_review_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

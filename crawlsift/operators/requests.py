@@ -49,7 +49,8 @@ def catalog_requests(jobs: DataFrame, token: DataFrame, count_sizes: DataFrame |
     catalogue size its latest 2xx capture reports (``total_count``).
     Columns: job_id, kind, url, snr, start (null except for search pages).
     """
-    params = crawl_job_parameters(jobs, site).crossJoin(F.broadcast(token))
+    # the token is one value: a scalar subquery attaches it to every job row
+    params = crawl_job_parameters(jobs, site).withColumn("snr", token.select("snr").scalar())
     landing = params.select("job_id", F.lit("landing").alias("kind"),
                             F.lit(site.landing_url).alias("url"),
                             F.lit(None).cast("string").alias("snr"),
@@ -97,13 +98,14 @@ def first_review_requests(app_ids: DataFrame, jobs: DataFrame, token: DataFrame,
 
     app id, token and language are inserted as they are, without encoding.
     """
-    params = crawl_job_parameters(jobs, site).select("job_id", "language")
+    params = crawl_job_parameters(jobs, site)
+    # crawl jobs are a handful of operator requests: their settings travel as one scalar array
+    settings = params.agg(F.collect_list(F.struct("job_id", "language"))).scalar()
     apps = app_ids.select("app_id").distinct()
-    # jobs are few: broadcasting them keeps the app ids where they are
-    return (apps.crossJoin(F.broadcast(params.crossJoin(token)))
-            .select("job_id", "app_id",
-                    F.format_string(site.review_url_format, F.col("app_id"), F.col("snr"),
-                                    F.col("language")).alias("url")))
+    per_job = apps.select("app_id", F.inline(settings)).withColumn("snr", token.select("snr").scalar())
+    return per_job.select("job_id", "app_id",
+                          F.format_string(site.review_url_format, F.col("app_id"), F.col("snr"),
+                                          F.col("language")).alias("url"))
 
 
 def form_query(inputs) -> F.Column:

@@ -165,16 +165,16 @@ class CrawlRun:
         """Anchors of the job's served search pages: capture_id, pos, href, url (null if unusable)."""
         served = self.catalog.where((F.col("kind") == "search") & F.col("reason").isNull())
         links = P.result_links(self.captures).join(served.select("capture_id").distinct(), "capture_id")
-        snr = self.token.select("snr")
-        return R.store_request_urls(links.crossJoin(F.broadcast(snr)), F.col("snr"), self.site).unionByName(
+        snr = self.token.select("snr").scalar()
+        return R.store_request_urls(links, snr, self.site).unionByName(
             links.where(F.col("href").isNull()).select("capture_id", "pos", "href",
                                                        F.lit(None).cast("string").alias("url")))
 
     @cached_property
     def store(self) -> DataFrame:
         """Store requests of the job, checked, with the app id gate of the served page."""
-        snr = self.token.select(F.col("snr").alias("_snr"))
-        reqs = self.links.where(F.col("url").isNotNull()).crossJoin(F.broadcast(snr))
+        snr = self.token.select("snr").scalar()
+        reqs = self.links.where(F.col("url").isNotNull()).withColumn("_snr", snr)
         reqs = _requests(reqs.withColumn("_o_cap", F.col("capture_id")).withColumn("_o_pos", F.col("pos")),
                          "store", self.job_id, snr=F.col("_snr"))
         checked = self.check(self.dedupe(reqs))
