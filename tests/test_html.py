@@ -33,7 +33,7 @@ REVIEW_PAGE = """<body>
   </div></div>
 </div>
 <div class="apphub_Card"></div>
-<form id="MoreContentForm1" action="https://steamcommunity.com/app/10/homecontent/?old=1">
+<form id="MoreContentForm1" action="https://forum.example.test/app/10/homecontent/?old=1">
   <input name="p" value="1"/><input name="cursor" value="A+/=="/><input name="p" value="2"/>
   <input name="flag"/><input name="blank" value=""/>
 </form>
@@ -69,7 +69,7 @@ def test_review_cards_and_form():
     }
     assert all(v is None for k, v in cards[1].items() if k != "pos")
     form = DEFAULT_SITE.form_selector
-    assert Field(form, "attr", "action").evaluate(doc) == "https://steamcommunity.com/app/10/homecontent/?old=1"
+    assert Field(form, "attr", "action").evaluate(doc) == "https://forum.example.test/app/10/homecontent/?old=1"
     inputs = Records(f"{form} input", {"name": Field("*", "attr", "name"),
                                        "value": Field("*", "attr", "value")}).evaluate(doc)
     assert [(i["name"], i["value"]) for i in inputs] == [

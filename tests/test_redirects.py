@@ -40,14 +40,14 @@ def test_hops_loops_and_limits(spark):
 
 def test_moved_app_repair(spark):
     rows = [
-        ("https://community.test/app/1/reviews/", 302, "https://steamcommunity.com/app/11/"),
-        ("https://community.test/app/2/reviews/", 301, "https://steamcommunity.com/app/12/"),
-        ("https://community.test/app/3/reviews/", 302, "https://steamcommunity.com/app/13/?a=1"),
+        ("https://community.test/app/1/reviews/", 302, "https://forum.example.test/app/11/"),
+        ("https://community.test/app/2/reviews/", 301, "https://forum.example.test/app/12/"),
+        ("https://community.test/app/3/reviews/", 302, "https://forum.example.test/app/13/?a=1"),
     ]
     from crawlsift.site import StoreSite
 
-    site = StoreSite(community_host="steamcommunity.com")
+    site = StoreSite(community_host="forum.example.test")
     got = moved_app_redirect_repair(captures(spark, rows), site).collect()
     assert [r.repaired_url for r in got] == [
-        "https://steamcommunity.com/app/11/reviews/?filterLanguage=all&l=english"]
+        "https://forum.example.test/app/11/reviews/?filterLanguage=all&l=english"]
     assert got[0].dont_filter is True

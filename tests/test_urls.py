@@ -81,10 +81,10 @@ def test_query_pairs_and_parts_match_urllib(spark):
 def test_next_review_request_from_form(spark):
     inputs = [("p", "1"), ("cursor", "A+/=="), ("p", "2"), ("flag", None), ("blank", "")]
     df = spark.createDataFrame(
-        [(1, "10", "https://steamcommunity.com/app/10/homecontent/?old=1", inputs)],
+        [(1, "10", "https://forum.example.test/app/10/homecontent/?old=1", inputs)],
         "capture_id long, app_id string, action string, inputs array<struct<name:string,value:string>>")
     row = R.next_review_requests(df).collect()[0]
-    assert row.next_url == "https://steamcommunity.com/app/10/homecontent/?p=2&cursor=A%2B%2F%3D%3D&flag=None&blank="
+    assert row.next_url == "https://forum.example.test/app/10/homecontent/?p=2&cursor=A%2B%2F%3D%3D&flag=None&blank="
 
 
 def test_canonical_key(spark):
@@ -107,8 +107,8 @@ def test_resolve_matches_urljoin(spark):
 def test_hosts_and_domains(spark):
     from crawlsift.operators.filters import domain_allowed
 
-    df = spark.createDataFrame([("https://x.steamcommunity.com/a",), ("https://xsteamcommunity.com/a",),
-                                ("https://STEAMCOMMUNITY.com:443/a",), ("https://u:p@steamcommunity.com/",),
-                                ("https://steamcommunity.com.mirror.test/",), ("/relative",), (None,)], "u string")
-    got = [r.ok for r in df.select(domain_allowed(F.col("u"), ["steamcommunity.com"]).alias("ok")).collect()]
+    df = spark.createDataFrame([("https://x.forum.example.test/a",), ("https://xforum.example.test/a",),
+                                ("https://FORUM.example.test:443/a",), ("https://u:p@forum.example.test/",),
+                                ("https://forum.example.test.mirror.test/",), ("/relative",), (None,)], "u string")
+    got = [r.ok for r in df.select(domain_allowed(F.col("u"), ["forum.example.test"]).alias("ok")).collect()]
     assert got == [True, False, True, True, False, False, False]
