@@ -243,8 +243,9 @@ def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- one crawl job -----------------------------------------------------------------
 def review_page_traversal(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB) -> DataFrame:
-    rows = _run(spark, tables_dir, job_id).review_page_rows
-    return rows.select("url", "app_id", "depth")
+    """Every reached and served review page of the job: url, app_id (of the chain), depth."""
+    chains = _run(spark, tables_dir, job_id).chains
+    return chains.where(F.col("reason").isNull()).select("url", "app_id", "depth")
 
 
 def orphan_review_pages(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB) -> DataFrame:

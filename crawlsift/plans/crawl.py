@@ -27,9 +27,6 @@ from crawlsift.site import DEFAULT_SITE, StoreSite
 
 log = logging.getLogger(__name__)
 
-REQUEST_COLS = ["job_id", "kind", "url", "snr", "app_id", "dont_filter"]
-
-
 def _requests(df: DataFrame, kind: str, job_id: int, snr=None, app_id=None) -> DataFrame:
     return df.select(
         F.lit(job_id).cast("bigint").alias("job_id"), F.lit(kind).alias("kind"), "url",
