@@ -188,15 +188,23 @@ def approx_distinct_reviewers_per_game(spark: SparkSession, tables_dir: str) ->
     return distinct_reviewers_from(_jobs().reviews_dataset(spark, tables_dir))
 
 
-def approx_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact count and sketch-based median and 90th percentile of hours per game."""
-    r = _jobs().reviews_dataset(spark, tables_dir).withColumn("h", first_number("hours"))
-    q = F.percentile_approx("h", [0.5, 0.9], 1000)
+def hours_quantiles_from(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Exact count and sketch-based median and 90th percentile of hours per game.
+
+    The quantile sketch is merged from partial sketches, so its rank error is
+    at most n / accuracy whatever the size of a game's group.
+    """
+    r = reviews.withColumn("h", first_number("hours"))
+    q = F.percentile_approx("h", [0.5, 0.9], accuracy)
     agg = r.where(F.col("h").isNotNull()).groupBy("app_id").agg(
         F.count("*").cast("bigint").alias("n"), q.alias("q"))
     return agg.select("app_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def approx_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hours_quantiles_from(_jobs().reviews_dataset(spark, tables_dir))
+
+
 def approx_distinct_urls_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     from crawlsift.functions import urls as U
     from crawlsift.operators.matching import capture_meta

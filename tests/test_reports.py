@@ -120,3 +120,26 @@ def test_hours_stats_match_brute_force(spark):
         assert (r.n, r.min_hours, r.max_hours) == (len(hs), min(hs), max(hs))
         assert abs(r.avg_hours - statistics.mean(hs)) < 1e-9
         assert r.median_hours == statistics.median(hs)
+
+
+def test_hours_quantiles_within_rank_error(spark):
+    import math
+
+    from crawlsift.plans.analytics import hours_quantiles_from
+
+    rng = random.Random(4)
+    rows, by_app = [], {}
+    for i in range(3000):
+        app = str(rng.choice([1, 1, 1, 1, 2, 3]))
+        h = round(rng.uniform(0, 500), 1)
+        rows.append((app, None, None, f"{h} hrs", None, None, None, None))
+        by_app.setdefault(app, []).append(h)
+    got = {r.app_id: r for r in hours_quantiles_from(spark.createDataFrame(rows, REVIEWS_SCHEMA)).collect()}
+    for app, hs in by_app.items():
+        hs.sort()
+        n = len(hs)
+        assert got[app].n == n
+        for q, v in ((0.5, got[app].p50), (0.9, got[app].p90)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(hs) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
