@@ -405,27 +405,7 @@ def games_feed_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def games_feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games added, removed, changed or the same between the two latest crawls of the feed."""
-    # the crawl date is the UTC calendar date, whatever the session time zone
-    day = F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)).cast("int")
-    feed = Tables(spark, tables_dir).games_feed.withColumn("crawl", F.date_from_unix_date(day))
-    dates = feed.select("crawl").distinct()
-    top2 = dates.orderBy(F.desc("crawl")).limit(2)
-    ranked = top2.withColumn("r", F.row_number().over(Window.orderBy(F.desc("crawl"))))
-    picked = feed.join(F.broadcast(ranked), "crawl")
-    latest = FD.latest_per_key(picked.drop("crawl").withColumn("_k", F.concat_ws("|", F.col("r").cast("string"), "app_id"))
-                               .withColumnRenamed("app_id", "_app"), key="_k")
-    cols = [c for c in GAMES_SCHEMA.fieldNames() if c != "app_id"]
-    new = latest.where("r = 1").select(F.col("_app").alias("app_id"), *[F.col(c).alias("n_" + c) for c in cols])
-    old = latest.where("r = 2").select(F.col("_app").alias("app_id"), *[F.col(c).alias("o_" + c) for c in cols])
-    j = new.withColumn("_in_new", F.lit(True)).join(old.withColumn("_in_old", F.lit(True)), "app_id", "full")
-    diffs = F.array_sort(F.filter(F.array(*[
-        F.when(~F.col("n_" + c).eqNullSafe(F.col("o_" + c)), F.lit(c)) for c in cols]), lambda x: x.isNotNull()))
-    change = (F.when(F.col("_in_old").isNull(), F.lit("added"))
-              .when(F.col("_in_new").isNull(), F.lit("removed"))
-              .when(F.size(diffs) > 0, F.lit("changed")).otherwise(F.lit("same")))
-    return j.select("app_id", change.alias("change"),
-                    F.when(change == "changed", diffs).otherwise(F.array().cast("array<string>"))
-                    .alias("changed_columns"))
+    return FD.feed_changes(Tables(spark, tables_dir).games_feed)
 
 
 def games_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

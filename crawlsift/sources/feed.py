@@ -56,3 +56,33 @@ def publish_version(df: DataFrame, table_root: str, version: str) -> str:
     path = f"{table_root.rstrip('/')}/version={version}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def feed_changes(feed: DataFrame) -> DataFrame:
+    """Per app id of the two latest crawls: added, removed, changed or same, with changed columns.
+
+    A crawl is the UTC calendar date of ``exported_at``; within a crawl each app
+    is its latest exported row. Columns compare null-safely, arrays by order.
+    """
+    from pyspark.sql import Window
+
+    # the crawl date is the UTC calendar date, whatever the session time zone
+    day = F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)).cast("int")
+    dated = feed.withColumn("crawl", F.date_from_unix_date(day))
+    top2 = dated.select("crawl").distinct().orderBy(F.desc("crawl")).limit(2)
+    ranked = top2.withColumn("r", F.row_number().over(Window.orderBy(F.desc("crawl"))))
+    picked = dated.join(F.broadcast(ranked), "crawl").drop("crawl")
+    latest = latest_per_key(picked.withColumn("_k", F.concat_ws("|", F.col("r").cast("string"), "app_id")),
+                            key="_k")
+    cols = [c for c in feed.columns if c not in ("app_id", "exported_at")]
+    new = latest.where("r = 1").select("app_id", *[F.col(c).alias("n_" + c) for c in cols])
+    old = latest.where("r = 2").select("app_id", *[F.col(c).alias("o_" + c) for c in cols])
+    j = new.withColumn("_in_new", F.lit(True)).join(old.withColumn("_in_old", F.lit(True)), "app_id", "full")
+    diffs = F.array_sort(F.filter(F.array(*[
+        F.when(~F.col("n_" + c).eqNullSafe(F.col("o_" + c)), F.lit(c)) for c in cols]), lambda x: x.isNotNull()))
+    change = (F.when(F.col("_in_old").isNull(), F.lit("added"))
+              .when(F.col("_in_new").isNull(), F.lit("removed"))
+              .when(F.size(diffs) > 0, F.lit("changed")).otherwise(F.lit("same")))
+    return j.select("app_id", change.alias("change"),
+                    F.when(change == "changed", diffs).otherwise(F.array().cast("array<string>"))
+                    .alias("changed_columns"))
