@@ -109,13 +109,36 @@ def similar(percent: int):
     return check
 
 
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """doc_id and ``own``, how many of its shingles no other document here has.
+
+    Shingles that a batch holds twice are common for certain and leave it as one row each.
+    """
+
+    def once(batches):
+        for batch in batches:
+            runs = [np.frombuffer(s.as_buffer(), U) for s in batch["shingles"]]
+            if not runs:
+                continue
+            shingle, at, count = np.unique(np.concatenate(runs), return_index=True, return_counts=True)
+            doc_id = np.repeat(batch["doc_id"].to_numpy(), [len(r) for r in runs])[at]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_id, mask=count > 1), pa.array(shingle.view(np.int64)), pa.array(np.minimum(count, 2))],
+                ["doc_id", "shingle", "n"])
+
+    rows = sets.select("doc_id", "shingles").mapInArrow(once, "doc_id long, shingle long, n long")
+    single = rows.groupBy("shingle").agg(F.sum("n").alias("n"), F.max("doc_id").alias("doc_id")).where("n = 1")
+    return single.groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
 def link_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose sets of five-word shingles overlap by ``percent`` of their union.
 
     Documents with equal sets are one from the start. The others meet in the buckets of 40 MinHash
     bands (a pair at 75% misses all of them once in 50,000 times). First each document is compared with
     the smallest of every bucket it is in, which joins most groups; then those of one bucket that are
-    still in different groups are compared with each other. Signatures rule out pairs batch by batch as
+    still in different groups are compared with each other, unless they have too many shingles that no
+    other document has. Signatures rule out pairs batch by batch as
     soon as the chance of enough similarity is below one in ten million; whole sets decide the rest.
 
     Returns doc_id, n_shingles, component_id (the smallest id that links reach) and kept (whether that is
@@ -149,9 +172,16 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         .withColumn("component", F.coalesce("component", "doc_id"))
     open_ = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     grouped = cut_lineage(grouped.drop("n").join(open_.where("low < high and n > 2").select("bucket"), "bucket"))
-    a = grouped.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("first"))
-    b = grouped.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("cb"))
-    rest = a.join(b, "bucket").where("a < b and ca <> cb and a <> first").select("a", "b").distinct()
+    opened = sets.join(grouped.select("doc_id").distinct(), "doc_id")
+    size = F.length("shingles") / 8
+    common = opened.join(own_shingles(opened), "doc_id", "left").select(
+        "doc_id", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("common")).where(100 * F.col("common") >= percent * F.col("size"))
+    grouped = cut_lineage(grouped.join(common, "doc_id"))
+    a, b = (grouped.select("bucket", "first", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "size", "common")]) for x in "ab")
+    # what both may share at most must be enough for their sizes
+    enough = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    rest = a.join(b.drop("first"), "bucket").where("doc_id_a < doc_id_b and component_a <> component_b and doc_id_a <> first")
+    rest = rest.where(enough).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     links = links.unionByName(confirmed(rest))
 
     copies = some.join(firsts, "set_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a < b")

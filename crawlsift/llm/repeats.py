@@ -3,7 +3,7 @@
 Comparing every suffix of a corpus with its neighbours means moving many times its size. Here only
 cells move. Each window of LENGTH bytes names an anchor, the gram of smallest hash inside it, so equal
 windows name equal anchors wherever they are. Neighbouring windows with one anchor form a cell, some
-30 windows long. Cells whose anchor is found nowhere else hold no repeat. Of equal cells, all but the
+20 windows long. Cells whose anchor is found nowhere else hold no repeat. Of equal cells, all but the
 earliest are repeats as a whole. Only where different cells share an anchor, at the ends of repeated
 passages, are single windows compared, and of equal cells the earliest alone takes part.
 """
@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlsift.llm.hashing import BASE, U, mix, powers, tables, text_bytes
-from crawlsift.plans.util import cut_lineage
+from crawlsift.llm.storage import stored
 
-LENGTH, GRAM = 100, 24
+LENGTH, GRAM = 100, 56
 # Bytes hashed at once, so that the arrays stay in the processor's caches.
 CHUNK = 1 << 18
 CELL = ["doc_id", "at", "n", "anchor", "cell", "salt", "weight"]
+WINDOW = ["anchor", "window", "doc_id", "at", "repeat"]
 
 
 class Runs:
@@ -108,42 +109,53 @@ def cells_of(docs: DataFrame) -> DataFrame:
 
 
 def windows_of(texts: DataFrame) -> DataFrame:
-    """The windows of chosen cells: anchor, the window's hash, doc_id and place."""
+    """The windows of chosen cells: anchor, the window's hash, doc_id, place and whether it is a repeat.
+
+    Of equal windows in one batch all but the earliest are repeats for certain. Only the earliest must
+    still be compared with other batches, so a window that many documents share is soon reduced.
+    """
 
     def windows(batches):
         for batch in batches:
+            parts = []
             for doc_id, text, cells in zip(batch["doc_id"].to_pylist(), batch["text"], batch["cells"].to_pylist()):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
-                parts = []
                 for c in cells:
-                    part = data[c["at"]:c["at"] + c["n"] + LENGTH - 1]
                     start = np.arange(c["n"])
-                    parts.append((np.full(c["n"], c["anchor"]), Runs(part).hash(start, start + LENGTH).view(np.int64), c["at"] + start))
-                anchor, window, at = map(np.concatenate, zip(*parts))
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(window), pa.array(np.full(len(at), doc_id)), pa.array(at)],
-                                                 ["anchor", "window", "doc_id", "at"])
+                    window = Runs(data[c["at"]:c["at"] + c["n"] + LENGTH - 1]).hash(start, start + LENGTH)
+                    parts.append((np.full(c["n"], c["anchor"]), window.view(np.int64), np.full(c["n"], doc_id), c["at"] + start))
+            if not parts:
+                continue
+            anchor, window, doc_id, at = map(np.concatenate, zip(*parts))
+            order = np.lexsort((at, doc_id, window, anchor))
+            anchor, window, doc_id, at = (x[order] for x in (anchor, window, doc_id, at))
+            repeat = np.append(False, (anchor[1:] == anchor[:-1]) & (window[1:] == window[:-1]))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (anchor, window, doc_id, at, repeat))], WINDOW)
 
-    return texts.mapInArrow(windows, "anchor long, window long, doc_id long, at long")
+    return texts.mapInArrow(windows, "anchor long, window long, doc_id long, at long, repeat boolean")
 
 
-def later(rows: DataFrame, *key: str) -> DataFrame:
-    """Rows with an equal ``key`` in an earlier document, or earlier in the same one."""
-    firsts = rows.groupBy(*key).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    return rows.join(firsts, list(key)).where(F.struct("doc_id", "at") > F.col("first"))
+def later_cells(cells: DataFrame) -> DataFrame:
+    """Cells with equal content in an earlier document, or earlier in the same one."""
+    firsts = cells.groupBy("anchor", "cell").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("copies"))
+    return cells.join(firsts.where("copies > 1"), ["anchor", "cell"]).where(F.struct("doc_id", "at") > F.col("first"))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Windows of LENGTH bytes that also start earlier: doc_id, the first start ``at`` and how many follow on, ``n``."""
-    weight = F.sum("weight").over(Window.partitionBy("anchor", "salt"))
-    shared = cells_of(docs).withColumn("seen", weight).where("seen > 1 and doc_id is not null").select(*CELL[:5])
-    shared = cut_lineage(shared)
+    shared = stored(cells_of(docs).withColumn("seen", F.sum("weight").over(Window.partitionBy("anchor", "salt")))
+                    .where("seen > 1 and doc_id is not null").select(*CELL[:5]))
     firsts = shared.groupBy("anchor", "cell").agg(F.min(F.struct("doc_id", "at", "n")).alias("first"))
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("cells")).where("cells > 1").select("anchor")
     edges = firsts.join(mixed, "anchor").select("anchor", "first.*")
-    per_doc = edges.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "anchor")).alias("cells"))
-    windows = cut_lineage(windows_of(docs.join(per_doc, "doc_id").select("doc_id", "text", "cells")))
-    return later(shared, "anchor", "cell").select("doc_id", "at", "n").unionByName(
-        later(windows, "anchor", "window").select("doc_id", "at", F.lit(1).alias("n")))
+    per_doc = stored(edges.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "anchor")).alias("cells")))
+    windows = windows_of(docs.join(per_doc, "doc_id").select("doc_id", "text", "cells"))
+    # repeats are certain: spread them by place instead of gathering them by content
+    salt = F.when(F.col("repeat"), F.xxhash64("doc_id", "at")).otherwise(0)
+    first = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("anchor", "window", "salt"))
+    repeats = windows.withColumn("salt", salt).withColumn("first", first).where(
+        F.col("repeat") | (F.struct("doc_id", "at") > F.col("first")))
+    return later_cells(shared).select("doc_id", "at", "n").unionByName(repeats.select("doc_id", "at", F.lit(1).alias("n")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -155,7 +167,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     cut splits a character. Null texts are empty. Ids are expected to be unique.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    cuts = repeated_windows(docs).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("cuts"))
+    cuts = stored(repeated_windows(docs).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("cuts")))
 
     def cut(batches):
         for batch in batches:
