@@ -38,7 +38,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts end to end, and where each text starts (and the last ends). Null is empty."""
-    texts = pa.array(texts.fill_null(""), pa.large_string()) if texts.type != pa.large_string() else texts.fill_null("")
+    texts = texts.cast(pa.large_string()).fill_null("")
     starts = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)

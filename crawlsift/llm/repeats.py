@@ -76,6 +76,13 @@ def stretches(starts: np.ndarray):
             a = a + CHUNK if a + CHUNK + LENGTH - 1 < end else end
 
 
+def text_ends(starts: np.ndarray, a: int, b: int) -> np.ndarray:
+    """For each byte from ``a`` to ``b``, where its text ends, counted from ``a``."""
+    first, last = np.searchsorted(starts, a, "right") - 1, np.searchsorted(starts, b, "left")
+    inside = np.clip(starts[first:last + 1], a, b)
+    return np.repeat(inside[1:], np.diff(inside)) - a
+
+
 def cells_of(docs: DataFrame) -> DataFrame:
     """The cells of all texts. An anchor found twice in one batch is settled there and then.
 
@@ -86,8 +93,7 @@ def cells_of(docs: DataFrame) -> DataFrame:
     def cells(batches):
         for batch in batches:
             data, starts = text_bytes(batch["text"])
-            ends = np.repeat(starts[1:], np.diff(starts))
-            found = [(a, find_cells(data[a:b], ends[a:b] - a)) for a, b in stretches(starts)]
+            found = [(a, find_cells(data[a:b], text_ends(starts, a, b))) for a, b in stretches(starts)]
             if not found:
                 continue
             at = np.concatenate([a + c[0] for a, c in found])
@@ -149,7 +155,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("cells")).where("cells > 1").select("anchor")
     edges = firsts.join(mixed, "anchor").select("anchor", "first.*")
     per_doc = stored(edges.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "anchor")).alias("cells")))
-    windows = windows_of(docs.join(per_doc, "doc_id").select("doc_id", "text", "cells"))
+    windows = stored(windows_of(docs.join(per_doc, "doc_id").select("doc_id", "text", "cells")))
     # repeats are certain: spread them by place instead of gathering them by content
     salt = F.when(F.col("repeat"), F.xxhash64("doc_id", "at")).otherwise(0)
     first = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("anchor", "window", "salt"))
