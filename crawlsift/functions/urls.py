@@ -190,10 +190,14 @@ def url_key(url) -> Column:
 
 
 def _remove_dot_segments(path: Column) -> Column:
-    p = F.regexp_replace(path, r"/\.(?=/|$)", "")
-    for _ in range(4):
-        p = F.regexp_replace(p, r"/(?!\.\.(?:/|$))[^/]+/\.\.(?=/|$)", "")
-    return F.regexp_replace(p, r"^/\.\.(?=/|$)", "")
+    """An absolute path without ``.`` and ``..`` segments (RFC 3986 5.2.4), however many it has."""
+    segments = F.split(path, "/")
+    kept = F.aggregate(
+        F.slice(segments, F.lit(2), F.size(segments)), F.array().cast("array<string>"),
+        lambda done, s: F.when(s == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(s == ".", done).otherwise(F.concat(done, F.array(s))))
+    ends_in_dots = path.rlike(r"/\.\.?$")
+    return F.concat(F.lit("/"), F.array_join(F.when(ends_in_dots, F.concat(kept, F.array(F.lit("")))).otherwise(kept), "/"))
 
 
 def resolve_url(df: DataFrame, base_col: str, ref_col: str, out: str) -> DataFrame:

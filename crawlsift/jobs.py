@@ -29,21 +29,29 @@ DEFAULT_JOB = 101
 SITE = DEFAULT_SITE
 
 
-# Replays of a crawl job already computed in this application, shared by every report on it.
+# Replays of a crawl job already computed in this application, shared by every report on the same files.
 # Their tables are checkpointed in the shared checkpoint folder, so reuse reads files, not memory.
 _RUNS: dict[tuple, CrawlRun] = {}
 
 
+def _version(table: DataFrame) -> tuple:
+    """Changes whenever a file of the table is added, removed or rewritten."""
+    m = "_metadata.file_"
+    files = table.select(F.col(f"{m}path").alias("p"), F.col(f"{m}size").alias("s"), F.col(f"{m}modification_time").alias("t")).distinct()
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64("p", "s", "t").cast("decimal(38,0)"))).first())
+
+
 def _run(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB, with_reviews: bool = True,
          repair_redirects: bool = False) -> CrawlRun:
-    key = (spark.sparkContext.applicationId, tables_dir, job_id, with_reviews, repair_redirects)
+    t = Tables(spark, tables_dir)
+    app = (spark.sparkContext.applicationId, _version(t.crawl_jobs), _version(t.captures))
+    key = (app, tables_dir, job_id, with_reviews, repair_redirects)
     run = _RUNS.get(key)
     if run is None:
-        t = Tables(spark, tables_dir)
         run = _RUNS[key] = CrawlRun(t.crawl_jobs, t.captures, job_id, SITE, with_reviews=with_reviews,
                                     repair_redirects=repair_redirects)
         for other_key, other in _RUNS.items():
-            if other is not run and other_key[1] == tables_dir and other_key[4] == repair_redirects:
+            if other is not run and other_key[:2] == key[:2] and other_key[4] == repair_redirects:
                 run.share_pages(other)
     return run
 

@@ -312,7 +312,7 @@ class CrawlRun:
         out = p.groupBy("kind").agg(F.count_distinct("served_key").alias("n")).select(
             job, "kind", F.lit("parsed").alias("outcome"), "n")
         if self.with_reviews:
-            ends = self.chains.where(F.col("depth") == 0).select(
+            ends = self.chains.where((F.col("depth") == 0) & F.col("reason").isNull()).select(
                 job, F.lit("reviews").alias("kind"), F.lit("chain_end").alias("outcome"))
             out = out.unionByName(ends.groupBy("job_id", "kind", "outcome").agg(F.count("*").alias("n")))
         rej = self.rejects.groupBy("job_id", "kind", F.col("reason").alias("outcome")).agg(

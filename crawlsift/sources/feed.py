@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Times keep their microseconds.
+TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_feed(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append ``df`` to the JSON Lines folder ``path``."""
     (df.write.mode(mode).option("ignoreNullFields", "false").option("encoding", "UTF-8")
-     .json(path))
+     .options(**TIME_FORMAT).json(path))
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a JSON Lines folder back under ``schema``."""
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).options(**TIME_FORMAT).json(path)
 
 
 def stream_feed(df: DataFrame, path: str, checkpoint: str):
     """Start an append-only JSON Lines sink for a streaming frame; returns the query."""
-    return (df.writeStream.format("json").option("ignoreNullFields", "false")
+    return (df.writeStream.format("json").option("ignoreNullFields", "false").options(**TIME_FORMAT)
             .option("path", path).option("checkpointLocation", checkpoint).outputMode("append"))
 
 

@@ -143,7 +143,7 @@ def stream_game_records(spark: SparkSession, captures_path: str, out_dir: str,
     records = game_record_stream(stream, site)
     writer = FD.stream_feed(records, f"{out_dir}/sink", f"{out_dir}/checkpoint")
     _run_until_done(writer, f"{out_dir}/checkpoint")
-    return spark.read.schema(records.schema).json(f"{out_dir}/sink")
+    return FD.read_feed(spark, f"{out_dir}/sink", records.schema)
 
 
 def review_record_stream(captures: DataFrame, site: StoreSite = DEFAULT_SITE,
@@ -165,7 +165,7 @@ def stream_review_records(spark: SparkSession, captures_path: str, out_dir: str,
     _run_until_done(writer, f"{out_dir}/checkpoint")
     schema = "url string, card_index int, app_id string, " + ", ".join(
         f"{c} string" for c in site.card_fields)
-    return spark.read.schema(schema).json(f"{out_dir}/sink")
+    return FD.read_feed(spark, f"{out_dir}/sink", schema)
 
 
 # -- runnable over a folder of tables -------------------------------------------------
