@@ -16,14 +16,14 @@ SYMBOLS = "#*$%&|<>"
 # Each rule: a measure, the range in which it votes for a text and the range in which it votes
 # against it (both ends included). In between, or without a measure, it abstains.
 RULES = {
-    "symbols": (F.try_divide("n_symbols", "word_chars"), (0, 0.01), (0.05, 1e9)),
-    "repeats": (F.try_divide("n_repeat_words", "n_words"), (0, 0.1), (0.2, 1)),
-    "variety": (F.try_divide(F.col("n_distinct_words"), F.sqrt("n_words")), (3, 1e9), (0, 2)),
-    "capitals": (F.try_divide("n_capitals", "word_chars"), (0, 0.15), (0.4, 1)),
-    "stops": (F.try_divide("n_stops", "n_words"), (0.005, 0.35), (0.6, 1e9)),
-    "word_length": (F.try_divide("word_chars", "n_words"), (2.5, 10), (15, 1e9)),
-    "short_words": (F.try_divide("n_short_words", "n_words"), (0.1, 1), (0, 0.03)),
-    "lines": (F.try_divide("n_dup_lines", "n_lines"), (0, 0.1), (0.3, 1)),
+    "symbols": ("try_divide(n_symbols, word_chars)", (0, 0.01), (0.05, 1e9)),
+    "repeats": ("try_divide(n_repeat_words, n_words)", (0, 0.1), (0.2, 1)),
+    "variety": ("try_divide(n_distinct_words, sqrt(n_words))", (3, 1e9), (0, 2)),
+    "capitals": ("try_divide(n_capitals, word_chars)", (0, 0.15), (0.4, 1)),
+    "stops": ("try_divide(n_stops, n_words)", (0.005, 0.35), (0.6, 1e9)),
+    "word_length": ("try_divide(word_chars, n_words)", (2.5, 10), (15, 1e9)),
+    "short_words": ("try_divide(n_short_words, n_words)", (0.1, 1), (0, 0.03)),
+    "lines": ("try_divide(n_dup_lines, n_lines)", (0, 0.1), (0.3, 1)),
 }
 
 
@@ -67,6 +67,7 @@ def measures(docs: DataFrame) -> DataFrame:
 def vote(name: str) -> Column:
     """1 for the text, 0 against it, -1 if the rule abstains."""
     measure, for_, against = RULES[name]
+    measure = F.expr(measure)
     return F.when(measure.between(*for_), 1).when(measure.between(*against), 0).otherwise(-1)
 
 
