@@ -18,6 +18,8 @@ from crawlsift.plans.util import cut_lineage
 BANDS, ROWS = 40, 5
 # Signature values compared at a time, and the chance at which a pair counts as hopeless.
 BATCH, MISS = 40, 1e-7
+# Shingles in at most so many documents are looked up directly.
+RARE = 16
 
 
 def sketch(docs: DataFrame) -> DataFrame:
@@ -109,26 +111,74 @@ def similar(percent: int):
     return check
 
 
-def own_shingles(sets: DataFrame) -> DataFrame:
-    """doc_id and ``own``, how many of its shingles no other document here has.
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """doc_id, shingle and ``n`` for shingles that at most RARE documents here have, ``n`` being how many.
 
-    Shingles that a batch holds twice are common for certain and leave it as one row each.
+    A shingle that one batch holds more often is common for certain and leaves it as a single row.
     """
 
-    def once(batches):
+    def rows(batches):
         for batch in batches:
             runs = [np.frombuffer(s.as_buffer(), U) for s in batch["shingles"]]
             if not runs:
                 continue
-            shingle, at, count = np.unique(np.concatenate(runs), return_index=True, return_counts=True)
-            doc_id = np.repeat(batch["doc_id"].to_numpy(), [len(r) for r in runs])[at]
+            shingle, which, count = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+            doc_id = np.repeat(batch["doc_id"].to_numpy(), [len(r) for r in runs])
+            few, many = count[which] <= RARE, shingle[count > RARE]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_id, mask=count > 1), pa.array(shingle.view(np.int64)), pa.array(np.minimum(count, 2))],
+                [pa.concat_arrays([pa.array(doc_id[few]), pa.nulls(len(many), pa.int64())]),
+                 pa.array(np.append(shingle[which[few]], many).view(np.int64)),
+                 pa.array(np.append(np.ones(few.sum(), np.int64), np.full(len(many), RARE + 1)))],
                 ["doc_id", "shingle", "n"])
 
-    rows = sets.select("doc_id", "shingles").mapInArrow(once, "doc_id long, shingle long, n long")
-    single = rows.groupBy("shingle").agg(F.sum("n").alias("n"), F.max("doc_id").alias("doc_id")).where("n = 1")
-    return single.groupBy("doc_id").agg(F.count("*").alias("own"))
+    found = sets.select("doc_id", "shingles").mapInArrow(rows, "doc_id long, shingle long, n long")
+    rare = found.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") <= RARE)
+    return found.where("doc_id is not null").drop("n").join(rare, "shingle")
+
+
+def open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs a, b of one bucket but different groups whose sets may still overlap enough.
+
+    Two documents that share a rare shingle meet through it, at most RARE at a time. Any others can share
+    only common shingles, so both need enough of these to be compared in their buckets. This spares
+    a large group the comparison with everything that merely resembles it.
+    """
+    component = F.coalesce("component", "doc_id").alias("component")
+    groups = groups.withColumnRenamed("node", "doc_id")
+    grouped = members.select("bucket", "doc_id").join(groups, "doc_id", "left").select("bucket", "doc_id", component)
+
+    def still_open(rows: DataFrame) -> DataFrame:
+        ends = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return rows.join(ends.where("low < high").drop("high"), "bucket")
+
+    grouped = cut_lineage(still_open(grouped).drop("low"))
+    opened = sets.join(grouped.select("doc_id", "component").distinct(), "doc_id")
+    rare = cut_lineage(rare_shingles(opened))
+    counts = rare.groupBy("doc_id").agg(F.count("*").alias("rare"), F.count_if(F.col("n") == 1).alias("own"))
+    size = (F.length("shingles") / 8).cast("long")
+    sizes = cut_lineage(opened.join(counts, "doc_id", "left").select(
+        "doc_id", "component", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("shared"),
+        (size - F.coalesce("rare", F.lit(0))).alias("common")))
+
+    def side(rows: DataFrame, key: str, most: str, suffix: str) -> DataFrame:
+        return rows.select(key, *[F.col(c).alias(f"{n}_{suffix}") for c, n in (
+            ("doc_id", "doc"), ("component", "component"), ("size", "size"), (most, "most"))])
+
+    # what both can share at most must be enough for their sizes
+    enough = (F.col("component_a") != F.col("component_b")) & (
+        (100 + percent) * F.least("most_a", "most_b") >= percent * (F.col("size_a") + F.col("size_b")))
+    keyed = rare.where("n > 1").select("shingle", "doc_id").join(sizes.where(100 * F.col("shared") >= percent * F.col("size")), "doc_id")
+    by_shingle = side(keyed, "shingle", "shared", "a").join(side(keyed, "shingle", "shared", "b"), "shingle") \
+        .where(enough & (F.col("doc_a") < F.col("doc_b")))
+
+    rich = sizes.where(100 * F.col("common") >= percent * F.col("size"))
+    bucketed = cut_lineage(still_open(grouped.drop("component").join(rich, "doc_id")))
+    # one of two different groups isn't the bucket's lowest, so that one's members needn't meet each other
+    others = side(bucketed.where("component > low"), "bucket", "common", "a")
+    by_bucket = others.join(side(bucketed, "bucket", "common", "b"), "bucket").where(
+        enough & ((F.col("component_b") < F.col("component_a"))))
+    pairs = by_shingle.select("doc_a", "doc_b").unionByName(by_bucket.select("doc_a", "doc_b"))
+    return pairs.select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct()
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -137,8 +187,7 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     Documents with equal sets are one from the start. The others meet in the buckets of 40 MinHash
     bands (a pair at 75% misses all of them once in 50,000 times). First each document is compared with
     the smallest of every bucket it is in, which joins most groups; then those of one bucket that are
-    still in different groups are compared with each other, unless they have too many shingles that no
-    other document has. Signatures rule out pairs batch by batch as
+    still in different groups are compared with each other, unless their shingles rule that out. Signatures rule out pairs batch by batch as
     soon as the chance of enough similarity is below one in ten million; whole sets decide the rest.
 
     Returns doc_id, n_shingles, component_id (the smallest id that links reach) and kept (whether that is
@@ -168,21 +217,7 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     stars = members.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = cut_lineage(confirmed(stars))
     groups = components(links)
-    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    open_ = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    grouped = cut_lineage(grouped.drop("n").join(open_.where("low < high and n > 2").select("bucket"), "bucket"))
-    opened = sets.join(grouped.select("doc_id").distinct(), "doc_id")
-    size = F.length("shingles") / 8
-    common = opened.join(own_shingles(opened), "doc_id", "left").select(
-        "doc_id", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("common")).where(100 * F.col("common") >= percent * F.col("size"))
-    grouped = cut_lineage(grouped.join(common, "doc_id"))
-    a, b = (grouped.select("bucket", "first", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "size", "common")]) for x in "ab")
-    # what both may share at most must be enough for their sizes
-    enough = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("size_a") + F.col("size_b"))
-    rest = a.join(b.drop("first"), "bucket").where("doc_id_a < doc_id_b and component_a <> component_b and doc_id_a <> first")
-    rest = rest.where(enough).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
-    links = links.unionByName(confirmed(rest))
+    links = links.unionByName(confirmed(open_pairs(members, groups, sets, percent)))
 
     copies = some.join(firsts, "set_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a < b")
     groups = components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
