@@ -19,7 +19,7 @@ BANDS, ROWS = 40, 5
 # Signature values compared at a time, and the chance at which a pair counts as hopeless.
 BATCH, MISS = 40, 1e-7
 # Shingles in at most so many documents are looked up directly.
-RARE = 16
+RARE = 64
 
 
 def sketch(docs: DataFrame) -> DataFrame:
