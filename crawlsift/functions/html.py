@@ -33,6 +33,12 @@ CLOSES_P = frozenset(
     "main menu nav ol p pre section table ul".split()
 )
 SCOPE_LIMIT = frozenset("applet button caption html marquee object table td template th".split())
+TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# Open elements that the end tag of an ordinary inline element can't close.
+SPECIAL = CLOSES_P | SCOPE_LIMIT | TABLE_PARTS | frozenset("body head iframe noscript select summary".split())
+_TABLE_LIMIT = frozenset(("html", "table", "template"))
+_LIST_LIMIT = SCOPE_LIMIT | {"ul", "ol"}
 # Start tags that may close open elements.
 _IMPLIES_END = CLOSES_P | frozenset("li dt dd option td th tr a".split())
 
@@ -41,7 +47,7 @@ _TOKEN = re.compile(
     r"|<![^>]*>?"
     r"|<\?[^>]*>?"
     r"|</([A-Za-z][^\s/>]*)[^>]*>"
-    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<([A-Za-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)|[^>])*+)>",
     re.S,
 )
 _ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
@@ -51,6 +57,15 @@ _RAW_END: dict[str, re.Pattern] = {
 }
 
 
+def _end_limits(tag: str) -> frozenset:
+    """Open elements beyond which an end tag finds nothing to close."""
+    if tag in TABLE_PARTS:
+        return _TABLE_LIMIT
+    if tag == "li":
+        return _LIST_LIMIT
+    return SCOPE_LIMIT if tag in SPECIAL or tag in FORMATTING else SPECIAL
+
+
 def _entity(m: re.Match) -> str:
     name = m.group(1)
     if name is None:
@@ -186,10 +201,9 @@ class Document:
                     pos = stop
             elif end_name is not None:
                 tag = end_name.lower()
-                for i in range(len(stack) - 1, 0, -1):
-                    if stack[i].tag == tag:
-                        self._close_through(stack, i, s, pos)
-                        break
+                i = self._find_open(stack, (tag,), _end_limits(tag))
+                if i > 0:
+                    self._close_through(stack, i, s, pos)
             else:
                 stack[-1].kids.append(_COMMENT)
         self._close_through(stack, 1, n, None)

@@ -107,10 +107,14 @@ def redirect_resolution(captures: DataFrame, site: StoreSite = DEFAULT_SITE,
             .join(edges.select(F.col("url_key").alias("k"), F.col("next_url").alias("t_next_url"),
                                F.col("next_key").alias("t_next_key")), "k", "left"))
     info = cut_lineage(info)
-    state = edges.select(F.col("url_key").alias("start"), F.col("next_url").alias("cur_url"),
+    to_itself = F.col("url_key") == F.col("next_key")
+    own = edges.where(to_itself).join(info.select(F.col("k").alias("next_key"), "t_status"), "next_key")
+    state = edges.where(~to_itself).select(F.col("url_key").alias("start"), F.col("next_url").alias("cur_url"),
                          F.col("next_key").alias("k"), F.lit(1).alias("hops"),
                          F.array("url_key", "next_key").alias("path"))
-    results = []
+    results = [own.select(
+        F.col("url_key").alias("start"), F.col("next_url").alias("final_url"), F.col("next_key").alias("final_key"),
+        F.lit(1).alias("hops"), F.col("t_status").alias("final_status"), F.lit("loop").alias("outcome"))]
     for _ in range(site.max_redirects + 1):
         step = state.join(info, "k", "left")
         step = cut_lineage(step)

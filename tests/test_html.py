@@ -131,3 +131,23 @@ def test_unsupported_selectors_are_rejected():
     for bad in ("a, b", "a + b", "a ~ b", "a:hover"):
         with pytest.raises(ValueError):
             compile_selector(bad)
+
+
+def outer(page, selector):
+    doc = Document(page)
+    return [doc.html(node) for node in doc.select(compile_selector(selector))]
+
+
+def test_end_tags_close_only_what_they_may():
+    cell = "<div id=x><table><tr><td>a</div>b</td></tr></table>c</div>"
+    assert outer(cell + "d", "#x") == [cell]
+    inline = "<div>a</span>b</div>"
+    assert outer(f"<span>{inline}</span>", "div") == [inline]
+    items = "<ul><b>a</b></li><li>c</li></ul>"
+    assert outer(f"<ul><li>{items}</li></ul>", "ul")[1] == items
+
+
+def test_quotes_inside_unquoted_values():
+    page = "<a title=it's href=/1>a</a> it's <a href='/2>3'>b</a>"
+    doc = Document(page)
+    assert Field("a", "attrs", "href").evaluate(doc) == ["/1", "/2>3"]

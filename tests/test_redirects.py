@@ -22,6 +22,7 @@ def test_hops_loops_and_limits(spark):
         ("https://s.test/l1", 301, "/l2"),
         ("https://s.test/l2", 301, "/l1"),
         ("https://s.test/gone", 302, "/never"),
+        ("https://s.test/self", 302, "/self"),
     ]
     rows += [(f"https://s.test/r{i}", 301, f"/r{i + 1}") for i in range(25)]
     rows.append(("https://s.test/r25", 200, None))
@@ -29,6 +30,8 @@ def test_hops_loops_and_limits(spark):
     a = got["https://s.test/a"]
     assert (a.final_url, a.hops, a.final_status, a.outcome) == ("https://s.test/c", 2, 200, "ok")
     assert got["https://s.test/l1"].outcome == "loop"
+    itself = got["https://s.test/self"]
+    assert (itself.final_url, itself.hops, itself.final_status, itself.outcome) == ("https://s.test/self", 1, 302, "loop")
     assert got["https://s.test/gone"].outcome == "not_captured"
     assert got["https://s.test/gone"].final_status is None
     assert got["https://s.test/r0"].outcome == "redirect_limit"
