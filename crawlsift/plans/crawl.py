@@ -141,14 +141,23 @@ class CrawlRun:
     # -- the hops ------------------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
-        """Landing, count and search requests of the job, checked."""
-        sizes = P.catalog_sizes(self.captures).join(
-            self.answers.select("capture_id"), "capture_id")
-        sizes = sizes.select(U.url_key(F.col("url")).alias("url_key"), "total_count")
-        reqs = R.catalog_requests(self.job, self.token, sizes, self.site)
-        reqs = reqs.select("job_id", "kind", "url", "snr", F.lit(None).cast("string").alias("app_id"),
-                           F.lit(False).alias("dont_filter"), F.col("start").alias("_o_start"))
-        return cut_lineage(self.check(self.dedupe(reqs)))
+        """Landing, count and search requests of the job, checked.
+
+        Search pages are planned from the size on the page that answers the count request, which
+        may be a redirect's target; without a served answer there are none.
+        """
+
+        def planned(sizes: DataFrame | None) -> DataFrame:
+            reqs = R.catalog_requests(self.job, self.token, sizes, self.site)
+            return self.dedupe(reqs.select(
+                "job_id", "kind", "url", "snr", F.lit(None).cast("string").alias("app_id"),
+                F.lit(False).alias("dont_filter"), F.col("start").alias("_o_start")))
+
+        setup = cut_lineage(self.check(planned(None).where("kind <> 'search'")))
+        counted = setup.where("kind = 'count' and reason is null").select("url_key", "capture_id")
+        sizes = P.catalog_sizes(self.captures).drop("url").join(counted, "capture_id")
+        searches = self.check(planned(sizes).where("kind = 'search'"))
+        return cut_lineage(setup.unionByName(searches))
 
     @cached_property
     def envelopes(self) -> DataFrame:
