@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crawlsift.llm import chat, language_model, mixing, near_duplicates, packing, repeats, rules, search, tokens, toxicity
 
@@ -80,8 +81,6 @@ def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     points = rng.integers(-3, 4, (400, 6))
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
-    from pyspark.sql import functions as F
-
     found = search.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 50 == 0)
     want = {(q, rank, i, s) for q in range(0, 400, 50) for rank, (s, i) in enumerate(
         [(-s, i) for s, i in sorted((-int(points[q] @ points[i]), i) for i in range(400) if i != q)][:5], 1)}
@@ -120,3 +119,18 @@ def test_hidden_spellings_are_restored(spark):
     docs = spark.createDataFrame([(0, "the moron is a loser " * 50)], "doc_id long, text string")
     decoder = toxicity.Decoder(toxicity.letter_trigrams(docs))
     assert [decoder.restore(w) for w in ("m0r0n", "l.o.s.e.r", "mooooron", "1o5er")] == ["moron", "loser", "moron", "loser"]
+
+
+def test_disguised_words_count_like_plain_ones(spark):
+    # made-up texts: some hold an insult, and the hidden ones hold it in disguise
+    insults = ["idiot", "clown", "ass", "stupid"]
+    plain = [f"you are {w}" for w in insults] * 20 + ["you pass the class", "you are good to a dog", "are you a"] * 40
+    hidden = ["!diot", "a (lown", "a$$ you are", "stuupid", "y o u i d i o t", "you c l 0 w n!"]
+    clean = ["p a s s", "c l a s s", "(are you good)", "$455 to pass!"]
+    rows = [(i, t) for i, t in enumerate(plain + hidden + clean)]
+    labels = [(i, int(t.split()[-1] in insults)) for i, t in enumerate(plain)]
+    scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(labels, "doc_id long, toxic int"), F.lit(False))
+    got = {r["doc_id"]: r["predicted"] for r in scored.collect()}
+    n = len(plain)
+    assert {t: got[n + i] for i, t in enumerate(hidden + clean)} == {t: int(t in hidden) for t in hidden + clean}
