@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from crawlsift.plans.util import cut_lineage
 
 GOLDEN = (5 ** 0.5 - 1) / 2
 LARGEST_BLOCK = 2048
+# Sources of fewer blocks than FEW are cut finer, into some FINE blocks of their own.
+FEW, FINE = 100, 1000
 
 
 def source_targets(sizes: list[int], weights: list[float], share: float, repeats: int) -> list[float]:
@@ -38,6 +42,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     belongs to the source on whose stretch of the cumulative targets the point i * golden ratio (mod 1)
     falls. The k-th slot of a source plays the k-th block of its documents, which lie end to end in
     hashed order and are cut into blocks of equal word counts; after the last block the first follows.
+    Sources of under 100 blocks would get too few slots or none. They have smaller blocks, as many as their
+    target needs, which are spread evenly over the schedule and share its slots.
 
     Returns two frames. ``mixed`` has a row per document: doc_id, size (words), source_size, target and
     taken, the words that the schedule plays, repeats counted. ``schedule`` has a row per part of a
@@ -55,6 +61,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     total, n_docs = sum(sizes), sum(r["n"] for r in sources)
     # small corpora get smaller blocks, so that a few slots more or less do not matter
     block = min(LARGEST_BLOCK, total // 100_000 + 1)
+    own_block = [block if n >= FEW * block else min(block, n // FINE + 1) for n in sizes]
 
     def of_source(values: list, kind: str):
         return F.element_at(F.lit(values or [0]).cast(f"array<{kind}>"), F.col("s") + 1)
@@ -73,15 +80,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         .rowsBetween(Window.unboundedPreceding, -1)
     placed = numbered.join(by_slice, ["s", "slice"]).withColumn(
         "at", F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0)))
+    words = of_source(own_block, "long")
     parts = placed.where("size > 0").select(
         "s", "row", "doc_id", "at", "size",
-        F.explode(F.sequence(F.floor(F.col("at") / block), F.floor((F.col("at") + F.col("size") - 1) / block))).alias("block"))
-    start = F.greatest("at", F.col("block") * block)
+        F.explode(F.sequence(F.floor(F.col("at") / words), F.floor((F.col("at") + F.col("size") - 1) / words))).alias("block"))
+    start = F.greatest("at", F.col("block") * words)
     parts = parts.select("s", "block", "row", "doc_id", (start - F.col("at")).alias("first"),
-                         (F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block) - start).alias("n_words"))
-
-    slots = ranked_slots(docs.sparkSession, targets, block)
-    blocks = [-(-n // block) for n in sizes]
+                         (F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * words) - start).alias("n_words"))
+
+    few = [n < FEW * block for n in sizes]
+    slots = ranked_slots(docs.sparkSession, [0.0 if small else t for t, small in zip(targets, few)], block)
+    counts = [(s, round(targets[s] / own_block[s])) for s, small in enumerate(few) if small and targets[s]]
+    if counts:
+        slots = slots.unionByName(spread_slots(docs.sparkSession, counts, round(sum(targets) / block)))
+    blocks = [-(-n // b) for n, b in zip(sizes, own_block)]
     slots = slots.withColumn("blocks", of_source(blocks, "long")).where(F.col("rank") < repeats * F.col("blocks"))
     slots = slots.select("s", "slot", (F.col("rank") % F.col("blocks")).alias("block"))
     schedule = parts.join(slots, ["s", "block"])
@@ -95,11 +107,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
 def ranked_slots(spark: SparkSession, targets: list[float], block: int) -> DataFrame:
     """Slots of ``block`` words with their source ``s`` and their ``rank`` among the slots of that source."""
-    total = sum(targets)
-    ends, reached = [], 0.0
-    for t in targets[:-1]:
-        reached += t
-        ends.append(reached / total if total else 1.0)
+    ends = list(accumulate(targets)) or [0.0]
+    total = ends[-1]
+    ends = [end / total if total else 1.0 for end in ends[:-1]]
     point = F.col("slot") * GOLDEN % 1
     slots = spark.range(round(total / block)).select(
         F.col("id").alias("slot"), F.floor(F.col("id") / 4096).alias("run"))
@@ -111,6 +121,13 @@ def ranked_slots(spark: SparkSession, targets: list[float], block: int) -> DataF
     return slots.join(runs, ["s", "run"]).select("s", "slot", (F.col("before") + within - 1).alias("rank"))
 
 
+def spread_slots(spark: SparkSession, counts: list[tuple[int, int]], n_slots: int) -> DataFrame:
+    """For each source ``s`` with its number of blocks to play, that many slots at even distances."""
+    played = spark.createDataFrame(counts, "s int, n long").where("n > 0").select(
+        "s", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("rank"))
+    return played.select("s", F.floor((F.col("rank") + 0.5) / F.col("n") * n_slots).alias("slot"), "rank")
+
+
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document a mix of 150% of the corpus takes."""
     return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))[0]

@@ -93,6 +93,15 @@ def test_mix_reaches_targets_and_repeats_at_most_twice(docs):
     assert sum(r["taken"] for r in rows) == pytest.approx(1.5 * sum(r["size"] for r in rows), rel=0.02)
 
 
+def test_mix_gives_small_sources_of_a_large_corpus_their_share(spark):
+    rows = [(i, "big", 20_000) for i in range(10_000)] + [(10_000 + i, f"small{i:02}", 20 * i + 1) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n int").select(
+        "doc_id", "source", F.expr("repeat('a ', n)").alias("text"))
+    small = mixing.mix_sources(docs)[0].where("doc_id >= 10000").collect()
+    assert len(small) == 60
+    assert all(r["taken"] == pytest.approx(r["target"], rel=0.01, abs=1) for r in small)
+
+
 def test_chat_examples_read_back(spark):
     # made-up turns that hold the template's own control strings
     rows = [(1, 0, "user", "<|end|> \\ <||"), (1, 1, "assistant", "<|turn|>"), (1, 2, "assistant", None), (2, 0, None, "x")]
