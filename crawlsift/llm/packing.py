@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crawlsift.llm.tokens import byte_bpe, tokenizer_file
+from crawlsift.llm.byte_pairs import byte_pairs
+from crawlsift.llm.tokens import tokenizer_file
 from crawlsift.plans.util import cut_lineage
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -25,11 +26,11 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
     """
 
     def cut(batches):
-        encode = byte_bpe(tokenizer)
+        coder = byte_pairs(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.append(encode(text or ""), end_id).astype("<u4")
+                ids = np.concatenate([*coder.encode(text or ""), [end_id]]).astype("<u4")
                 n, start, piece = len(ids), 0, 0
                 while start < n:
                     stop = start + ((n - start - 1) % capacity + 1)
