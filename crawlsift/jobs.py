@@ -2,12 +2,13 @@
 
 These are the entry points a scheduler calls; they read the tables under
 their declared schemas, wire the operators together and, where the job's
-purpose is to write, write into a fresh run folder and return what was
-written.
+purpose is to write, add to lasting feeds and return what was added.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +18,10 @@ from crawlsift.operators import matching as M
 from crawlsift.operators import pages as P
 from crawlsift.operators import requests as R
 from crawlsift.operators.extract import extract_fields, extract_records
-from crawlsift.operators.filters import domain_allowed, filter_allowed_domains, robots_rules, robots_verdicts
+from crawlsift.operators.filters import apply_robots, domain_allowed, filter_allowed_domains, origin_rules, robots_rules
 from crawlsift.operators.text import TextSpec, collapse_space, html_texts, strip_space
 from crawlsift.plans.crawl import CrawlRun
-from crawlsift.session import run_folder
+from crawlsift.session import output_folder, run_folder
 from crawlsift.site import DEFAULT_SITE
 from crawlsift.sources import feed as FD
 from crawlsift.sources.tables import GAMES_SCHEMA, Tables, read_table
@@ -34,17 +35,16 @@ SITE = DEFAULT_SITE
 _RUNS: dict[tuple, CrawlRun] = {}
 
 
-def _version(table: DataFrame) -> tuple:
-    """Changes whenever a file of the table is added, removed or rewritten."""
-    m = "_metadata.file_"
-    files = table.select(F.col(f"{m}path").alias("p"), F.col(f"{m}size").alias("s"), F.col(f"{m}modification_time").alias("t")).distinct()
-    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64("p", "s", "t").cast("decimal(38,0)"))).first())
+def _version(spark: SparkSession, path: str) -> tuple:
+    """Changes whenever a file of the table is added, removed or rewritten; lists the files only."""
+    files = spark.read.format("binaryFile").load(path)
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
 
 
 def _run(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB, with_reviews: bool = True,
          repair_redirects: bool = False) -> CrawlRun:
     t = Tables(spark, tables_dir)
-    app = (spark.sparkContext.applicationId, _version(t.crawl_jobs), _version(t.captures))
+    app = (spark.sparkContext.applicationId, _version(spark, t.path("crawl_jobs")), _version(spark, t.path("captures")))
     key = (app, tables_dir, job_id, with_reviews, repair_redirects)
     run = _RUNS.get(key)
     if run is None:
@@ -53,9 +53,26 @@ def _run(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB, with_r
         for other_key, other in _RUNS.items():
             if other is not run and other_key[:2] == key[:2] and other_key[4] == repair_redirects:
                 run.share_pages(other)
+        other = _RUNS.get((*key[:3], not with_reviews, repair_redirects))
+        if other and "store" in other.__dict__:
+            run.share_catalogue(other)
     return run
 
 
+def crawled_games(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB) -> DataFrame:
+    """The job's games, for reports; nothing is written."""
+    return _run(spark, tables_dir, job_id, with_reviews=False).games
+
+
+def crawled_reviews(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB) -> DataFrame:
+    """The job's reviews, for reports; nothing is written."""
+    return _run(spark, tables_dir, job_id).reviews
+
+
+def _feeds(spark: SparkSession) -> FD.Feeds:
+    return FD.Feeds(spark, output_folder(spark, "feeds"))
+
+
 def forget_runs() -> None:
     """Drop the shared replays, so the next job recomputes its crawl from the tables."""
     _RUNS.clear()
@@ -164,10 +181,8 @@ def robots_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def robots_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    log = t.request_log
-    verdicts = robots_verdicts(log, t.captures, SITE.user_agent)
-    return verdicts.join(log.select("request_id", "url"), "request_id").select(
-        "request_id", "url", "allowed")
+    asked = t.request_log.select("request_id", "url").where(U.is_absolute_http(F.col("url")))
+    return apply_robots(asked, origin_rules(t.captures, SITE.user_agent))
 
 
 def match_requests_to_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,9 +242,8 @@ def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     ans = M.answers(caps)
     red = M.redirect_resolution(caps, SITE, answer_table=ans)
     kept = M.request_dedupe(log).select("request_id", F.lit(True).alias("kept"))
-    verdicts = robots_verdicts(log, caps, SITE.user_agent)
-    r = (log.withColumn("url_key", U.url_key(F.col("url")))
-         .join(verdicts, "request_id", "left").join(kept, "request_id", "left")
+    r = (apply_robots(log, origin_rules(caps, SITE.user_agent)).withColumn("url_key", U.url_key(F.col("url")))
+         .join(kept, "request_id", "left")
          .join(ans.select("url_key", F.col("status").alias("own_status")), "url_key", "left")
          .join(red.select("url_key", "final_key", "outcome"), "url_key", "left"))
     r = r.join(ans.select(F.col("url_key").alias("final_key"), F.col("status").alias("final_status")),
@@ -283,49 +297,52 @@ def review_chain_summary(spark: SparkSession, tables_dir: str, job_id: int = DEF
 
 
 def games_dataset(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB) -> DataFrame:
-    """The job's games as JSON Lines (store host only), read back from the written folder."""
+    """Add the job's games (store host only) and rejects to the dataset's feeds; returns the games added."""
     run = _run(spark, tables_dir, job_id, with_reviews=False)
-    out = run_folder(spark, f"games_dataset/job={job_id}")
-    FD.write_feed(run.games, f"{out}/games")
-    FD.write_feed(run.rejects, f"{out}/rejects")
     run.log_report()
-    return FD.read_feed(spark, f"{out}/games", GAMES_SCHEMA)
+    return _feeds(spark).commit({"games_dataset": run.games, "games_dataset_rejects": run.rejects})["games_dataset"]
 
 
 def reviews_dataset(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB,
                     repair_redirects: bool = False) -> DataFrame:
-    """The job's reviews as JSON Lines, read back from the written folder."""
-    from crawlsift.sources.tables import REVIEWS_SCHEMA
-
+    """Add the job's reviews and rejects to the dataset's feeds; returns the reviews added."""
     run = _run(spark, tables_dir, job_id, repair_redirects=repair_redirects)
-    out = run_folder(spark, f"reviews_dataset/job={job_id}")
-    FD.write_feed(run.reviews, f"{out}/reviews")
-    FD.write_feed(run.rejects, f"{out}/rejects")
     run.log_report()
-    return FD.read_feed(spark, f"{out}/reviews", REVIEWS_SCHEMA)
+    return _feeds(spark).commit({"reviews_dataset": run.reviews, "reviews_dataset_rejects": run.rejects})["reviews_dataset"]
+
+
+def _crawl_to_feeds(spark: SparkSession, tables_dir: str, job_id: int) -> list[DataFrame]:
+    """Add one job's games, reviews and rejects to the crawl's feeds in one commit.
+
+    Returns job_id, dataset, rows and apps of what was added, one row for each dataset.
+    """
+    reviews = _run(spark, tables_dir, job_id)
+    reviews.store
+    games = _run(spark, tables_dir, job_id, with_reviews=False)
+    rejects = games.rejects.withColumn("dataset", F.lit("games")).unionByName(
+        reviews.rejects.withColumn("dataset", F.lit("reviews")))
+    added = _feeds(spark).commit({"games": games.games, "reviews": reviews.reviews, "rejects": rejects})
+    return [added[d].agg(F.count("*").alias("rows"), F.count_distinct("app_id").alias("apps")).select(
+        F.lit(job_id).cast("long").alias("job_id"), F.lit(d).alias("dataset"), "rows", "apps") for d in ("games", "reviews")]
 
 
 def crawl_both_datasets(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB) -> DataFrame:
-    """Discover the catalogue once, write games and reviews; one row per dataset with its size."""
-    from crawlsift.sources.tables import REVIEWS_SCHEMA
+    """Discover the catalogue once and add games and reviews to the crawl's feeds; one row per dataset with its size."""
+    games, reviews = _crawl_to_feeds(spark, tables_dir, job_id)
+    return games.unionByName(reviews).select("dataset", "rows")
 
-    t = Tables(spark, tables_dir)
-    reviews_run = CrawlRun(t.crawl_jobs, t.captures, job_id, SITE, with_reviews=True)
-    # the games crawl allows only the store host; both runs share the parsed pages and answers
-    games_run = CrawlRun(t.crawl_jobs, t.captures, job_id, SITE, with_reviews=False)
-    for name in CrawlRun.SHARED:
-        getattr(reviews_run, name)
-    games_run.share_pages(reviews_run)
-    out = run_folder(spark, f"crawl_both_datasets/job={job_id}")
-    FD.write_feed(games_run.games, f"{out}/games")
-    FD.write_feed(reviews_run.reviews, f"{out}/reviews")
-    FD.write_feed(reviews_run.rejects, f"{out}/rejects")
-    reviews_run.log_report()
-    games = FD.read_feed(spark, f"{out}/games", GAMES_SCHEMA)
-    reviews = FD.read_feed(spark, f"{out}/reviews", REVIEWS_SCHEMA)
-    return (games.select(F.lit("games").alias("dataset")).unionByName(
-        reviews.select(F.lit("reviews").alias("dataset")))
-        .groupBy("dataset").agg(F.count("*").cast("bigint").alias("rows")))
+
+def crawl_jobs_to_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every crawl job, oldest first, into one lasting games feed and one lasting reviews feed.
+
+    A job's rows appear in both feeds at once, or not at all if it is stopped. Jobs are a handful of
+    operator requests. Returns what each added: job_id, dataset, rows_added and apps (distinct app ids).
+    """
+    order = Tables(spark, tables_dir).crawl_jobs.orderBy("created_at", "job_id").select("job_id").collect()
+    added = [part for job in order for part in _crawl_to_feeds(spark, tables_dir, job.job_id)]
+    if not added:
+        return spark.createDataFrame([], "job_id long, dataset string, rows_added long, apps long")
+    return reduce(DataFrame.unionByName, added).withColumnRenamed("rows", "rows_added")
 
 
 def crawl_report(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB) -> DataFrame:
@@ -348,15 +365,13 @@ def crawl_frontier_round(spark: SparkSession, tables_dir: str, job_id: int = DEF
              .unionByName(run.seeds.select(*cols)).unionByName(nexts))
     cands = cands.where(F.col("url").isNotNull() & domain_allowed(F.col("url"), SITE.reviews_domains))
     cands = cands.withColumn("url_key", U.url_key(F.col("url")))
-    verdicts = robots_verdicts(cands.select("url").distinct(), run.captures, SITE.user_agent, "url", "url")
-    cands = cands.join(verdicts.where("allowed").select("url"), "url")
+    cands = apply_robots(cands, run.robots).where("allowed").drop("allowed")
     seen = run.captures.select(U.url_key(F.col("url")).alias("url_key")).distinct()
     fresh = cands.join(seen, "url_key", "left_anti")
     first = F.min_by(F.struct(*cols), F.struct("kind", "url"))
     frontier = fresh.groupBy("url_key").agg(first.alias("r")).select("r.*")
-    out = run_folder(spark, f"frontier/job={job_id}")
-    frontier.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    # a job has one frontier: running the round again replaces it
+    return _feeds(spark).commit({"frontier": frontier}, key=f"job {job_id}")["frontier"]
 
 
 # -- ingest and feeds ---------------------------------------------------------------
@@ -422,14 +437,12 @@ def games_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = P.parse_store_pages(t.captures, SITE).where("passed")
     new_rows = parsed.select(*GAMES_SCHEMA.fieldNames(), F.col("fetched_at").alias("exported_at"))
     merged = FD.games_feed_upsert(t.games_feed, new_rows)
-    out = run_folder(spark, "games_feed")
-    path = FD.publish_version(merged, out, "1")
-    return spark.read.parquet(path)
+    return _feeds(spark).commit({"games_feed": merged}, key="current")["games_feed"]
 
 
 def review_text_clean(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB) -> DataFrame:
     """Plain text and posted-date label of every review of the job."""
-    reviews = reviews_dataset(spark, tables_dir, job_id)
+    reviews = crawled_reviews(spark, tables_dir, job_id)
     texts = html_texts(reviews, {
         "posted": TextSpec("content", select=".date_posted"),
         "text": TextSpec("content", skip=".date_posted", br=" "),
@@ -440,7 +453,7 @@ def review_text_clean(spark: SparkSession, tables_dir: str, job_id: int = DEFAUL
 
 
 def developer_publisher_names(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB) -> DataFrame:
-    games = games_dataset(spark, tables_dir, job_id)
+    games = crawled_games(spark, tables_dir, job_id)
     texts = html_texts(games, {"developer_name": TextSpec("developer"),
                                "publisher_name": TextSpec("publisher")}, keep=["app_id"])
     return texts.select("app_id", collapse_space("developer_name").alias("developer_name"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsift.functions import urls as U
-from crawlsift.plans.util import broadcast_if_small
+from crawlsift.plans.util import broadcast_if_small, cut_lineage
 
 
 def domain_allowed(url, domains: tuple[str, ...] | list[str]) -> Column:
@@ -96,32 +96,38 @@ def agent_rules(captures: DataFrame, agent: str) -> DataFrame:
     return rules.withColumn("rx", _pattern_regex(F.col("pattern")))
 
 
-def apply_robots(requests: DataFrame, rules: DataFrame, url_col: str = "url",
-                 id_col: str = "request_id") -> DataFrame:
-    """``id_col``, allowed for each request with an absolute http(s) URL, given ``agent_rules``.
+def origin_rules(captures: DataFrame, agent: str) -> DataFrame:
+    """One row per origin with the rules that apply to ``agent``, as ``array<struct<length, allow, rx>>``.
 
-    The longest matching pattern wins, allow wins ties and no match (or no
-    robots file) allows (RFC 9309).
+    The longest pattern comes first and allow before disallow, so the first match decides (RFC 9309).
+    Rules are a few lines per site: the table is broadcast once its size is proven small.
+    """
+    rule = F.struct(F.length("pattern").alias("length"), "allow", "rx")
+    rules = agent_rules(captures, agent).groupBy("origin").agg(F.sort_array(F.collect_list(rule), asc=False).alias("rules"))
+    return broadcast_if_small(cut_lineage(rules))
+
+
+def apply_robots(requests: DataFrame, rules: DataFrame, url_col: str = "url", out: str = "allowed") -> DataFrame:
+    """Add ``out``: whether ``origin_rules`` let the crawler fetch the URL; null unless it is absolute http(s).
+
+    A URL that no rule matches, or whose site has no robots file, may be fetched.
     """
     # path (with parameters) plus '?query' when there is one
-    path = F.regexp_extract(F.col(url_col), U.URL_PATTERN, 5)
-    query = F.regexp_extract(F.col(url_col), U.URL_PATTERN, 6)
+    path = F.regexp_extract(url_col, U.URL_PATTERN, 5)
+    query = F.regexp_extract(url_col, U.URL_PATTERN, 6)
     target = F.concat(F.when(path == "", F.lit("/")).otherwise(path), F.when(query != "?", query).otherwise(F.lit("")))
-    reqs = (requests.where(U.is_absolute_http(F.col(url_col)))
-            .select(id_col, U.url_origin(F.col(url_col)).alias("origin"), target.alias("target")))
-    hits = reqs.join(rules, "origin").where(F.expr("target rlike rx"))
-    best = hits.groupBy(id_col).agg(
-        F.max_by("allow", F.struct(F.length("pattern"), F.col("allow").cast("int"))).alias("allow"))
-    return (reqs.select(id_col).join(best, id_col, "left")
-            .select(id_col, F.coalesce("allow", F.lit(True)).alias("allowed")))
+    staged = requests.withColumn("__origin", U.url_origin(F.col(url_col))).withColumn("__target", target)
+    joined = staged.join(rules.select(F.col("origin").alias("__origin"), F.col("rules").alias("__rules")), "__origin", "left")
+    first = F.get(F.filter("__rules", lambda r: F.rlike(F.col("__target"), r.rx)), F.lit(0)).allow
+    return joined.withColumn(out, F.when(U.is_absolute_http(F.col(url_col)), F.coalesce(first, F.lit(True)))).drop(
+        "__origin", "__target", "__rules")
 
 
 def robots_verdicts(requests: DataFrame, captures: DataFrame, agent: str,
                     url_col: str = "url", id_col: str = "request_id") -> DataFrame:
     """``id_col``, allowed for each request with an absolute http(s) URL."""
-    # rules are a few lines per site: broadcast them when their count is proven small
-    rules = broadcast_if_small(agent_rules(captures, agent).cache())
-    return apply_robots(requests, rules, url_col, id_col)
+    asked = requests.where(U.is_absolute_http(F.col(url_col))).select(*{id_col: 0, url_col: 0})
+    return apply_robots(asked, origin_rules(captures, agent), url_col).select(id_col, "allowed")
 
 
 # Reference SQL (DuckDB, tables as views) of the allow-list over the request log

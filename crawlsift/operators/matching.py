@@ -101,7 +101,8 @@ def redirect_resolution(captures: DataFrame, site: StoreSite = DEFAULT_SITE,
     edges are iterated, one small join per hop.
     """
     ans = answer_table if answer_table is not None else answers(captures)
-    edges = redirect_edges(ans, site, repair)
+    # redirects are few, and read several times below
+    edges = cut_lineage(redirect_edges(ans, site, repair))
     targets = edges.select(F.col("next_key").alias("k")).distinct()
     info = (targets.join(ans.select(F.col("url_key").alias("k"), F.col("status").alias("t_status")), "k", "left")
             .join(edges.select(F.col("url_key").alias("k"), F.col("next_url").alias("t_next_url"),

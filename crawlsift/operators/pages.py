@@ -43,12 +43,16 @@ def envelope_fields(body: Column) -> tuple[Column, Column, Column]:
     results_html is '' when missing or null.
     """
     v = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # a variant can't hold an object with repeated keys; of those the last value counts
+    repeated = v.isNull() & F.json_object_keys(body).isNotNull() & F.rlike(body, F.lit(r"\}\s*$"))
+    last = F.from_json(body, "total_count bigint, results_html string")
+    is_object = F.coalesce(repeated | F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     tc = F.try_variant_get(v, "$.total_count", "variant")
-    total = F.when(is_object & (F.schema_of_variant(tc) == "BIGINT"),
-                   F.try_variant_get(v, "$.total_count", "bigint"))
+    total = F.when(repeated, last.total_count).when(
+        is_object & (F.schema_of_variant(tc) == "BIGINT"), F.try_variant_get(v, "$.total_count", "bigint"))
     total = F.when(total != 0, total)
-    html = F.when(is_object, F.coalesce(F.try_variant_get(v, "$.results_html", "string"), F.lit("")))
+    html = F.when(repeated, last.results_html).otherwise(F.try_variant_get(v, "$.results_html", "string"))
+    html = F.when(is_object, F.coalesce(html, F.lit("")))
     return ~is_object, total, html
 
 

@@ -54,21 +54,21 @@ def reviewer_rows(reviews: DataFrame) -> DataFrame:
 
 def games_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct games carrying each store tag."""
-    return games_per_tag_from(_jobs().games_dataset(spark, tables_dir))
+    return games_per_tag_from(_jobs().crawled_games(spark, tables_dir))
 
 
 def review_counts_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews per game and the share that recommend it."""
-    return review_counts_from(_jobs().reviews_dataset(spark, tables_dir))
+    return review_counts_from(_jobs().crawled_reviews(spark, tables_dir))
 
 
 def games_with_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per game with its title, tag count and review reception."""
-    games = _jobs().games_dataset(spark, tables_dir)
+    games = _jobs().crawled_games(spark, tables_dir)
     pick = F.min_by(F.struct("title", "tags"), F.struct(F.col("title").isNull(), F.col("title")))
     per_app = games.groupBy("app_id").agg(pick.alias("g")).select(
         "app_id", F.col("g.title").alias("title"), F.size(clean_tags(F.col("g.tags"))).alias("tag_count"))
-    counts = review_counts_from(_jobs().reviews_dataset(spark, tables_dir))
+    counts = review_counts_from(_jobs().crawled_reviews(spark, tables_dir))
     j = per_app.join(counts, "app_id", "left")
     return j.select("app_id", "title", F.col("tag_count").cast("int"),
                     F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"),
@@ -76,7 +76,7 @@ def games_with_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_tooltip_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = _jobs().games_dataset(spark, tables_dir)
+    games = _jobs().crawled_games(spark, tables_dir)
     pct, total = rating_numbers("rating")
     return games.select("app_id", "rating", pct.alias("percent_positive"), total.alias("review_total"))
 
@@ -109,11 +109,11 @@ def hours_played_stats_from(reviews: DataFrame) -> DataFrame:
 
 
 def hours_played_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hours_played_stats_from(_jobs().reviews_dataset(spark, tables_dir))
+    return hours_played_stats_from(_jobs().crawled_reviews(spark, tables_dir))
 
 
 def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = reviewer_rows(_jobs().reviews_dataset(spark, tables_dir))
+    r = reviewer_rows(_jobs().crawled_reviews(spark, tables_dir))
     return r.groupBy("miniprofile").agg(
         F.count("*").cast("bigint").alias("reviews"),
         F.count_distinct("app_id").cast("bigint").alias("games"),
@@ -123,20 +123,20 @@ def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_reviewed_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = review_counts_from(_jobs().reviews_dataset(spark, tables_dir))
+    counts = review_counts_from(_jobs().crawled_reviews(spark, tables_dir))
     top = counts.orderBy(F.desc("reviews"), F.asc("app_id")).limit(10)
     w = Window.orderBy(F.desc("reviews"), F.asc("app_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "app_id", "reviews")
 
 
 def release_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = _jobs().games_dataset(spark, tables_dir)
+    games = _jobs().crawled_games(spark, tables_dir)
     return games.select(release_year("date_release").alias("year"), "app_id").groupBy("year").agg(
         F.count_distinct("app_id").cast("bigint").alias("games"))
 
 
 def game_price_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = _jobs().games_dataset(spark, tables_dir)
+    games = _jobs().crawled_games(spark, tables_dir)
     texts = html_texts(games, {"text": TextSpec("products")}, keep=["app_id"])
     return texts.select("app_id", price_cents("text").alias("price_cents"))
 
@@ -147,7 +147,7 @@ def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pairs are formed within one game's distinct tag set, which a store page
     bounds (a few dozen tags), so a game adds at most a fixed number of pairs.
     """
-    return tag_pairs_from(_jobs().games_dataset(spark, tables_dir))
+    return tag_pairs_from(_jobs().crawled_games(spark, tables_dir))
 
 
 def tag_pairs_from(games: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def reviewer_votes_from(reviews: DataFrame) -> DataFrame:
 
 
 def reviewer_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reviewer_votes_from(_jobs().reviews_dataset(spark, tables_dir))
+    return reviewer_votes_from(_jobs().crawled_reviews(spark, tables_dir))
 
 
 def distinct_reviewers_from(reviews: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def distinct_reviewers_from(reviews: DataFrame) -> DataFrame:
 
 
 def approx_distinct_reviewers_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_reviewers_from(_jobs().reviews_dataset(spark, tables_dir))
+    return distinct_reviewers_from(_jobs().crawled_reviews(spark, tables_dir))
 
 
 def hours_quantiles_from(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -202,7 +202,7 @@ def hours_quantiles_from(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def approx_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hours_quantiles_from(_jobs().reviews_dataset(spark, tables_dir))
+    return hours_quantiles_from(_jobs().crawled_reviews(spark, tables_dir))
 
 
 def approx_distinct_urls_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,4 +240,4 @@ def similar_games_from(games: DataFrame, k: int = 5) -> DataFrame:
 
 
 def similar_games_by_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return similar_games_from(_jobs().games_dataset(spark, tables_dir))
+    return similar_games_from(_jobs().crawled_games(spark, tables_dir))

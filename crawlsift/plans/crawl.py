@@ -20,9 +20,9 @@ from crawlsift.functions import urls as U
 from crawlsift.operators import matching as M
 from crawlsift.operators import pages as P
 from crawlsift.operators import requests as R
-from crawlsift.operators.filters import agent_rules, apply_robots, domain_allowed
+from crawlsift.operators.filters import apply_robots, domain_allowed, origin_rules
 from crawlsift.operators.traversal import follow_chains
-from crawlsift.plans.util import broadcast_if_small, cut_lineage
+from crawlsift.plans.util import cut_lineage
 from crawlsift.site import DEFAULT_SITE, StoreSite
 
 log = logging.getLogger(__name__)
@@ -65,6 +65,19 @@ class CrawlRun:
             if name in other.__dict__ and name not in self.__dict__:
                 self.__dict__[name] = other.__dict__[name]
 
+    def share_catalogue(self, other: "CrawlRun") -> None:
+        """Reuse another replay's walk from the landing page to the store pages of the same job.
+
+        Done only if both replays' allowed hosts agree on every URL of that walk, redirect targets included.
+        """
+        requests = other.catalog.select("url", "final_url").unionByName(other.store.select("url", "final_url"))
+        apart = F.lit(False)
+        for c in ("url", "final_url"):
+            apart |= domain_allowed(F.col(c), self.domains) != domain_allowed(F.col(c), other.domains)
+        if requests.where(apart).isEmpty():
+            for name in ("catalog", "envelopes", "links", "store"):
+                self.__dict__.setdefault(name, getattr(other, name))
+
     # -- shared, job-independent tables ------------------------------------
     @cached_property
     def answers(self) -> DataFrame:
@@ -81,7 +94,7 @@ class CrawlRun:
 
     @cached_property
     def robots(self) -> DataFrame:
-        return broadcast_if_small(cut_lineage(agent_rules(self.captures, self.site.user_agent)))
+        return origin_rules(self.captures, self.site.user_agent)
 
     @cached_property
     def token(self) -> DataFrame:
@@ -104,14 +117,8 @@ class CrawlRun:
         domain and robots as well.
         """
         red = self.redirects.select("url_key", "final_url", "final_key", F.col("outcome").alias("r_outcome"))
-        # the requests are read several times below: materialise them once
-        r = cut_lineage(reqs.withColumn("url_key", U.url_key(F.col("url"))).join(red, "url_key", "left"))
-        urls = r.select("url").unionByName(r.select(F.col("final_url").alias("url"))).where(
-            F.col("url").isNotNull()).distinct()
-        verdicts = apply_robots(urls, self.robots, "url", "url")
-        v1 = verdicts.select("url", F.col("allowed").alias("robots_ok"))
-        v2 = verdicts.select(F.col("url").alias("final_url"), F.col("allowed").alias("final_robots_ok"))
-        r = r.join(v1, "url", "left").join(v2, "final_url", "left")
+        r = reqs.withColumn("url_key", U.url_key(F.col("url"))).join(red, "url_key", "left")
+        r = apply_robots(apply_robots(r, self.robots, "url", "robots_ok"), self.robots, "final_url", "final_robots_ok")
         fin = F.coalesce(F.col("final_key"), F.col("url_key"))
         ans = self.answers.select(F.col("url_key").alias("fin"), "capture_id", "status")
         r = r.withColumn("fin", fin).join(ans, "fin", "left")

@@ -53,7 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """The lasting place of outputs called ``name``: under ``crawlsift.output.dir`` or else the checkpoint folder."""
+    return os.path.join(spark.conf.get("crawlsift.output.dir", None) or checkpoint_root(spark), name)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder for one run's outputs under the shared checkpoint folder."""
-    base = spark.conf.get("crawlsift.output.dir", None) or checkpoint_root(spark)
-    return os.path.join(base, name, uuid.uuid4().hex)
+    """A new, unused folder for one run's outputs."""
+    return os.path.join(output_folder(spark, name), uuid.uuid4().hex)

@@ -7,6 +7,10 @@ folder already holds.
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,16 +54,46 @@ def games_feed_upsert(feed: DataFrame, new_rows: DataFrame, key: str = "app_id",
     return latest_per_key(merged, key, order)
 
 
-def publish_version(df: DataFrame, table_root: str, version: str) -> str:
-    """Write ``df`` as a new version folder of a Parquet table and return its path.
+class Feeds:
+    """Lasting JSON Lines feeds in one folder, written in commits.
 
-    Earlier versions are left untouched, so readers of the previous version
-    never see a half-written table; the new folder appears complete, with
-    its success marker, once the single write job commits.
+    Each write gets a part folder of its own. One line in the folder's log then makes all parts of a
+    commit visible together, so what a stopped run leaves behind is never read. A commit with a ``key``
+    takes the place of that key's earlier one; others stay for good.
     """
-    path = f"{table_root.rstrip('/')}/version={version}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+
+    LOG = "feed string, part string, key string, at long"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.LOG).json(f"{self.root}/log")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.LOG)
+
+    def commit(self, frames: dict[str, DataFrame], key: str | None = None) -> dict[str, DataFrame]:
+        """Write each frame to its feed; returns the rows just written, read back."""
+        name = uuid.uuid4().hex
+        parts = {feed: f"{feed}/{name}" for feed in frames}
+        for feed, df in frames.items():
+            write_feed(df, f"{self.root}/{parts[feed]}", "errorifexists")
+        lines = [(feed, part, key or name, time.time_ns()) for feed, part in parts.items()]
+        # one line file, which appears whole
+        self.spark.createDataFrame(lines, self.LOG).coalesce(1).write.mode("append").json(f"{self.root}/log")
+        return {feed: read_feed(self.spark, f"{self.root}/{parts[feed]}", df.schema) for feed, df in frames.items()}
+
+    def read(self, feed: str, schema: T.StructType) -> DataFrame:
+        """All rows of a feed as of now; none if nothing was committed."""
+        current = self._log().where(F.col("feed") == feed).groupBy("key").agg(F.max_by("part", "at").alias("part"))
+        parts = [f"{self.root}/{r.part}" for r in current.collect()]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).options(**TIME_FORMAT).json(parts)
 
 
 def feed_changes(feed: DataFrame) -> DataFrame:
