@@ -51,7 +51,7 @@ def _run(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB, with_r
         run = _RUNS[key] = CrawlRun(t.crawl_jobs, t.captures, job_id, SITE, with_reviews=with_reviews,
                                     repair_redirects=repair_redirects)
         for other_key, other in _RUNS.items():
-            if other is not run and other_key[:2] == key[:2] and other_key[4] == repair_redirects:
+            if other is not run and other_key[:2] == key[:2]:
                 run.share_pages(other)
         other = _RUNS.get((*key[:3], not with_reviews, repair_redirects))
         if other and "store" in other.__dict__:
@@ -69,7 +69,8 @@ def crawled_reviews(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_
     return _run(spark, tables_dir, job_id).reviews
 
 
-def _feeds(spark: SparkSession) -> FD.Feeds:
+def lasting_feeds(spark: SparkSession) -> FD.Feeds:
+    """The feeds that jobs add to; they keep their place from run to run."""
     return FD.Feeds(spark, output_folder(spark, "feeds"))
 
 
@@ -300,7 +301,7 @@ def games_dataset(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JO
     """Add the job's games (store host only) and rejects to the dataset's feeds; returns the games added."""
     run = _run(spark, tables_dir, job_id, with_reviews=False)
     run.log_report()
-    return _feeds(spark).commit({"games_dataset": run.games, "games_dataset_rejects": run.rejects})["games_dataset"]
+    return lasting_feeds(spark).commit({"games_dataset": run.games, "games_dataset_rejects": run.rejects})["games_dataset"]
 
 
 def reviews_dataset(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB,
@@ -308,7 +309,18 @@ def reviews_dataset(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_
     """Add the job's reviews and rejects to the dataset's feeds; returns the reviews added."""
     run = _run(spark, tables_dir, job_id, repair_redirects=repair_redirects)
     run.log_report()
-    return _feeds(spark).commit({"reviews_dataset": run.reviews, "reviews_dataset_rejects": run.rejects})["reviews_dataset"]
+    return lasting_feeds(spark).commit({"reviews_dataset": run.reviews, "reviews_dataset_rejects": run.rejects})["reviews_dataset"]
+
+
+def reviews_dataset_repaired(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB) -> DataFrame:
+    """The reviews dataset with redirects to moved games repaired, to compare with the default crawl.
+
+    ``repaired`` marks the reviews whose chain of pages came through such a redirect.
+    """
+    run = _run(spark, tables_dir, job_id, repair_redirects=True)
+    run.log_report()
+    feeds = {"reviews_dataset_repaired": run.marked_reviews, "reviews_dataset_repaired_rejects": run.rejects}
+    return lasting_feeds(spark).commit(feeds)["reviews_dataset_repaired"]
 
 
 def _crawl_to_feeds(spark: SparkSession, tables_dir: str, job_id: int) -> list[DataFrame]:
@@ -321,7 +333,7 @@ def _crawl_to_feeds(spark: SparkSession, tables_dir: str, job_id: int) -> list[D
     games = _run(spark, tables_dir, job_id, with_reviews=False)
     rejects = games.rejects.withColumn("dataset", F.lit("games")).unionByName(
         reviews.rejects.withColumn("dataset", F.lit("reviews")))
-    added = _feeds(spark).commit({"games": games.games, "reviews": reviews.reviews, "rejects": rejects})
+    added = lasting_feeds(spark).commit({"games": games.games, "reviews": reviews.reviews, "rejects": rejects})
     return [added[d].agg(F.count("*").alias("rows"), F.count_distinct("app_id").alias("apps")).select(
         F.lit(job_id).cast("long").alias("job_id"), F.lit(d).alias("dataset"), "rows", "apps") for d in ("games", "reviews")]
 
@@ -371,7 +383,7 @@ def crawl_frontier_round(spark: SparkSession, tables_dir: str, job_id: int = DEF
     first = F.min_by(F.struct(*cols), F.struct("kind", "url"))
     frontier = fresh.groupBy("url_key").agg(first.alias("r")).select("r.*")
     # a job has one frontier: running the round again replaces it
-    return _feeds(spark).commit({"frontier": frontier}, key=f"job {job_id}")["frontier"]
+    return lasting_feeds(spark).commit({"frontier": frontier}, key=f"job {job_id}")["frontier"]
 
 
 # -- ingest and feeds ---------------------------------------------------------------
@@ -437,7 +449,7 @@ def games_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = P.parse_store_pages(t.captures, SITE).where("passed")
     new_rows = parsed.select(*GAMES_SCHEMA.fieldNames(), F.col("fetched_at").alias("exported_at"))
     merged = FD.games_feed_upsert(t.games_feed, new_rows)
-    return _feeds(spark).commit({"games_feed": merged}, key="current")["games_feed"]
+    return lasting_feeds(spark).commit({"games_feed": merged}, key="current")["games_feed"]
 
 
 def review_text_clean(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB) -> DataFrame:

@@ -77,28 +77,33 @@ def request_dedupe(requests: DataFrame, seen: DataFrame | None = None,
 
 def redirect_edges(answer_table: DataFrame, site: StoreSite = DEFAULT_SITE,
                    repair: DataFrame | None = None) -> DataFrame:
-    """url_key, url, status, next_url, next_key of every canonical URL answered by a redirect.
+    """url_key, url, status, next_url, next_key, repaired, barred of every canonical URL answered by a redirect.
 
-    ``repair`` (capture_id, repaired_url) overrides the target of chosen redirects.
+    ``repair`` (capture_id, repaired_url, allowed) overrides the target of chosen redirects; barred tells
+    that the new target may not be fetched.
     """
     red = answer_table.where(F.col("status").isin(*site.redirect_statuses)
                              & F.col("location").isNotNull() & (F.col("location") != ""))
     red = U.resolve_url(red, "url", "location", "next_url")
+    repaired, barred = F.lit(False), F.lit(False)
     if repair is not None:
-        red = red.join(repair.select("capture_id", "repaired_url"), "capture_id", "left")
+        red = red.join(repair.select("capture_id", "repaired_url", "allowed"), "capture_id", "left")
         red = red.withColumn("next_url", F.coalesce(F.col("repaired_url"), F.col("next_url")))
-    return red.select("url_key", "url", "status", "next_url", U.url_key(F.col("next_url")).alias("next_key"))
+        repaired, barred = F.col("repaired_url").isNotNull(), F.coalesce(~F.col("allowed"), F.lit(False))
+    return red.select("url_key", "url", "status", "next_url", U.url_key(F.col("next_url")).alias("next_key"),
+                      repaired.alias("repaired"), barred.alias("barred"))
 
 
 def redirect_resolution(captures: DataFrame, site: StoreSite = DEFAULT_SITE,
                         repair: DataFrame | None = None,
                         answer_table: DataFrame | None = None) -> DataFrame:
-    """url_key, final_url, final_key, hops, final_status, outcome of every redirected URL.
+    """url_key, final_url, final_key, hops, final_status, outcome, repaired, barred of every redirected URL.
 
     Hops follow the answers (latest captures) of their targets, for at most
     ``site.max_redirects`` hops. outcome is ok (a non-redirect answer),
-    not_captured, loop (a URL repeats) or redirect_limit. Only the redirect
-    edges are iterated, one small join per hop.
+    not_captured, loop (a URL repeats) or redirect_limit. repaired and barred
+    tell whether any hop was. Only the redirect edges are iterated, one small
+    join per hop.
     """
     ans = answer_table if answer_table is not None else answers(captures)
     # redirects are few, and read several times below
@@ -106,16 +111,17 @@ def redirect_resolution(captures: DataFrame, site: StoreSite = DEFAULT_SITE,
     targets = edges.select(F.col("next_key").alias("k")).distinct()
     info = (targets.join(ans.select(F.col("url_key").alias("k"), F.col("status").alias("t_status")), "k", "left")
             .join(edges.select(F.col("url_key").alias("k"), F.col("next_url").alias("t_next_url"),
-                               F.col("next_key").alias("t_next_key")), "k", "left"))
+                               F.col("next_key").alias("t_next_key"), F.col("repaired").alias("t_repaired"),
+                               F.col("barred").alias("t_barred")), "k", "left"))
     info = cut_lineage(info)
     to_itself = F.col("url_key") == F.col("next_key")
     own = edges.where(to_itself).join(info.select(F.col("k").alias("next_key"), "t_status"), "next_key")
     state = edges.where(~to_itself).select(F.col("url_key").alias("start"), F.col("next_url").alias("cur_url"),
                          F.col("next_key").alias("k"), F.lit(1).alias("hops"),
-                         F.array("url_key", "next_key").alias("path"))
+                         F.array("url_key", "next_key").alias("path"), "repaired", "barred")
     results = [own.select(
         F.col("url_key").alias("start"), F.col("next_url").alias("final_url"), F.col("next_key").alias("final_key"),
-        F.lit(1).alias("hops"), F.col("t_status").alias("final_status"), F.lit("loop").alias("outcome"))]
+        F.lit(1).alias("hops"), F.col("t_status").alias("final_status"), F.lit("loop").alias("outcome"), "repaired", "barred")]
     for _ in range(site.max_redirects + 1):
         step = state.join(info, "k", "left")
         step = cut_lineage(step)
@@ -123,27 +129,29 @@ def redirect_resolution(captures: DataFrame, site: StoreSite = DEFAULT_SITE,
         finished = step.where(~redirected).select(
             "start", F.col("cur_url").alias("final_url"), F.col("k").alias("final_key"), "hops",
             F.col("t_status").alias("final_status"),
-            F.when(F.col("t_status").isNull(), F.lit("not_captured")).otherwise(F.lit("ok")).alias("outcome"))
+            F.when(F.col("t_status").isNull(), F.lit("not_captured")).otherwise(F.lit("ok")).alias("outcome"),
+            "repaired", "barred")
         results.append(finished)
         cont = step.where(redirected)
         looped = F.array_contains("path", F.col("t_next_key"))
         results.append(cont.where(looped).select(
             "start", F.col("t_next_url").alias("final_url"), F.col("t_next_key").alias("final_key"),
             (F.col("hops") + 1).alias("hops"), F.col("t_status").alias("final_status"),
-            F.lit("loop").alias("outcome")))
+            F.lit("loop").alias("outcome"), "repaired", "barred"))
         results.append(cont.where(~looped & (F.col("hops") >= site.max_redirects)).select(
             "start", F.col("cur_url").alias("final_url"), F.col("k").alias("final_key"), "hops",
-            F.col("t_status").alias("final_status"), F.lit("redirect_limit").alias("outcome")))
+            F.col("t_status").alias("final_status"), F.lit("redirect_limit").alias("outcome"), "repaired", "barred"))
         state = cont.where(~looped & (F.col("hops") < site.max_redirects)).select(
             "start", F.col("t_next_url").alias("cur_url"), F.col("t_next_key").alias("k"),
-            (F.col("hops") + 1).alias("hops"), F.concat("path", F.array("t_next_key")).alias("path"))
+            (F.col("hops") + 1).alias("hops"), F.concat("path", F.array("t_next_key")).alias("path"),
+            (F.col("repaired") | F.col("t_repaired")).alias("repaired"), (F.col("barred") | F.col("t_barred")).alias("barred"))
         if state.isEmpty():
             break
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
     return out.select(F.col("start").alias("url_key"), "final_url", "final_key",
-                      F.col("hops").cast("int").alias("hops"), "final_status", "outcome")
+                      F.col("hops").cast("int").alias("hops"), "final_status", "outcome", "repaired", "barred")
 
 
 def moved_app_redirect_repair(captures: DataFrame, site: StoreSite = DEFAULT_SITE) -> DataFrame:

@@ -20,26 +20,29 @@ from crawlsift.plans.util import cut_lineage
 
 
 def _best(df: DataFrame) -> DataFrame:
-    best = F.min(F.struct("depth", "label", "url"))
-    return df.groupBy("key").agg(best.alias("b")).select("key", "b.depth", "b.label", "b.url")
+    best = F.min(F.struct("depth", "label", "url", "marked"))
+    return df.groupBy("key").agg(best.alias("b")).select("key", "b.depth", "b.label", "b.url", "b.marked")
 
 
 def follow_chains(seeds: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Reach every page of every chain.
 
     seeds: key, url, label (depth 0). edges: key, next_key, next_url, one row
-    per page that has a next page. Returns key, url, label, depth (bigint) for
-    every reached key, pages without a next page included.
+    per page that has a next page. Both may have ``marked``, for the page that
+    a row leads to. Returns key, url, label, depth (bigint) and marked for every
+    reached key, pages without a next page included; marked is true if the page
+    or one before it on its chain is.
     """
-    reached = _best(seeds.select("key", "url", "label", F.lit(0).cast("bigint").alias("depth")))
+    seeds, edges = (df if "marked" in df.columns else df.withColumn("marked", F.lit(False)) for df in (seeds, edges))
+    reached = _best(seeds.select("key", "url", "label", F.lit(0).cast("bigint").alias("depth"), "marked"))
     reached = cut_lineage(reached)
-    jump = cut_lineage(edges.select("key", "next_key", "next_url").dropDuplicates(["key"]))
+    jump = cut_lineage(edges.select("key", "next_key", "next_url", "marked").dropDuplicates(["key"]))
     n = reached.count()
     step = 1
     for _ in range(max_rounds):
-        moved = reached.join(jump, "key").select(
+        moved = reached.join(jump.withColumnRenamed("marked", "m"), "key").select(
             F.col("next_key").alias("key"), F.col("next_url").alias("url"), "label",
-            (F.col("depth") + F.lit(step)).alias("depth"))
+            (F.col("depth") + F.lit(step)).alias("depth"), (F.col("marked") | F.col("m")).alias("marked"))
         # a page already reached keeps its label: moved rows are deeper than every reached row
         grown = cut_lineage(_best(reached.unionByName(moved)))
         m = grown.count()
@@ -50,6 +53,6 @@ def follow_chains(seeds: DataFrame, edges: DataFrame, max_rounds: int = 64) -> D
         a, b = jump.alias("a"), jump.alias("b")
         jump = cut_lineage(a.join(b, F.col("a.next_key") == F.col("b.key")).select(
             F.col("a.key").alias("key"), F.col("b.next_key").alias("next_key"),
-            F.col("b.next_url").alias("next_url")))
+            F.col("b.next_url").alias("next_url"), (F.col("a.marked") | F.col("b.marked")).alias("marked")))
         step *= 2
     return reached

@@ -241,3 +241,62 @@ def similar_games_from(games: DataFrame, k: int = 5) -> DataFrame:
 
 def similar_games_by_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_games_from(_jobs().crawled_games(spark, tables_dir))
+
+
+def price_runs(prices: DataFrame) -> DataFrame:
+    """Unbroken runs of equal prices in each game's history.
+
+    ``prices`` has app_id, price_cents and seen_at, in any order. Null prices are left out, of several at one
+    time the lowest counts. Returns app_id, price_cents, first_seen, last_seen and observations (distinct times).
+    """
+    per_time = prices.where("price_cents is not null").groupBy("app_id", "seen_at").agg(F.min("price_cents").alias("price_cents"))
+    w = Window.partitionBy("app_id").orderBy("seen_at")
+    starts = per_time.withColumn("starts", (~F.col("price_cents").eqNullSafe(F.lag("price_cents").over(w))).cast("int"))
+    runs = starts.withColumn("run", F.sum("starts").over(w))
+    return runs.groupBy("app_id", "run", "price_cents").agg(
+        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"), F.count("*").alias("observations")).drop("run")
+
+
+def store_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each game's listed price over time, from earlier exports and fresh store pages."""
+    from crawlsift.operators.pages import parse_store_pages
+    from crawlsift.sources.tables import Tables
+
+    t = Tables(spark, tables_dir)
+    fresh = parse_store_pages(t.captures, fields=["products"], dedupe=False).where("passed")
+    blocks = fresh.select("app_id", "products", F.col("fetched_at").alias("seen_at"))
+    for export in (t.games_feed, t.games_exports):
+        blocks = blocks.unionByName(export.select("app_id", "products", F.col("exported_at").alias("seen_at")))
+    texts = html_texts(blocks.where("products is not null"), {"text": TextSpec("products")}, keep=["app_id", "seen_at"])
+    return price_runs(texts.select("app_id", price_cents("text").alias("price_cents"), "seen_at"))
+
+
+def language_shares(requested: DataFrame, fetched: DataFrame, host: str, parameter: str = "filterLanguage") -> DataFrame:
+    """Distinct pages of ``host`` requested and fetched per value of a query parameter.
+
+    Both frames have ``url``. A page is a canonical URL. Of a repeated parameter the smallest value that isn't
+    empty counts; pages without one count under null. share is that of the fetched pages.
+    """
+    from crawlsift.functions import urls as U
+
+    def pages(urls: DataFrame, requested: bool) -> DataFrame:
+        on_host = urls.where(U.url_host(F.col("url")) == host)
+        return on_host.select(U.url_key(F.col("url")).alias("url_key"), F.lit(requested).alias("requested"), F.lit(not requested).alias("fetched"))
+
+    both = pages(requested, True).unionByName(pages(fetched, False)).groupBy("url_key").agg(
+        F.max("requested").alias("requested"), F.max("fetched").alias("fetched"))
+    query = F.regexp_extract("url_key", r"\?(.*)$", 1)
+    values = F.transform(F.filter(U.query_pairs(query), lambda p: (p.key == parameter) & (p.value != "")), lambda p: p.value)
+    counts = both.groupBy(F.array_min(values).alias("language")).agg(
+        F.count_if("requested").alias("requested"), F.count_if("fetched").alias("fetched"))
+    return counts.withColumn("share", F.try_divide("fetched", counts.agg(F.sum("fetched")).scalar()))
+
+
+def review_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of review pages per filter language, to see whether it reaches the community host."""
+    from crawlsift.operators.pages import ok_pages
+    from crawlsift.site import DEFAULT_SITE
+    from crawlsift.sources.tables import Tables
+
+    t = Tables(spark, tables_dir)
+    return language_shares(t.request_log.where("kind = 'reviews'"), ok_pages(t.captures, "reviews"), DEFAULT_SITE.community_host)

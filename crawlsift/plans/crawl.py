@@ -62,6 +62,8 @@ class CrawlRun:
     def share_pages(self, other: "CrawlRun") -> None:
         """Reuse the job-independent tables another replay over the same captures computed."""
         for name in self.SHARED:
+            if name == "redirects" and self.repair_redirects != other.repair_redirects:
+                continue
             if name in other.__dict__ and name not in self.__dict__:
                 self.__dict__[name] = other.__dict__[name]
 
@@ -87,8 +89,7 @@ class CrawlRun:
     def redirects(self) -> DataFrame:
         repair = None
         if self.repair_redirects:
-            repair = M.moved_app_redirect_repair(self.captures, self.site).select(
-                "capture_id", "repaired_url")
+            repair = apply_robots(M.moved_app_redirect_repair(self.captures, self.site), self.robots, "repaired_url")
         return cut_lineage(M.redirect_resolution(self.captures, self.site, repair,
                                                  answer_table=self.answers))
 
@@ -110,13 +111,14 @@ class CrawlRun:
 
     # -- request checks ------------------------------------------------------
     def check(self, reqs: DataFrame) -> DataFrame:
-        """Add url_key, final_key, capture_id, status and reason (null when served).
+        """Add url_key, final_key, capture_id, status, reason (null when served) and repaired.
 
         reason is the first of offsite, robots, not_captured, redirect_limit,
         http_status that applies; the final URL of a redirect is checked for
         domain and robots as well.
         """
-        red = self.redirects.select("url_key", "final_url", "final_key", F.col("outcome").alias("r_outcome"))
+        red = self.redirects.select("url_key", "final_url", "final_key", F.col("outcome").alias("r_outcome"),
+                                    "repaired", "barred")
         r = reqs.withColumn("url_key", U.url_key(F.col("url"))).join(red, "url_key", "left")
         r = apply_robots(apply_robots(r, self.robots, "url", "robots_ok"), self.robots, "final_url", "final_robots_ok")
         fin = F.coalesce(F.col("final_key"), F.col("url_key"))
@@ -126,15 +128,16 @@ class CrawlRun:
         final_offsite = F.col("final_url").isNotNull() & ~domain_allowed(F.col("final_url"), self.domains)
         reason = (
             F.when(~bypass & ~domain_allowed(F.col("url"), self.domains), F.lit("offsite"))
-            .when(~F.coalesce(F.col("robots_ok"), F.lit(True)), F.lit("robots"))
+            .when(~F.coalesce(F.col("robots_ok"), F.lit(True)) | F.coalesce("barred", F.lit(False)), F.lit("robots"))
             .when(F.col("r_outcome").isin("loop", "redirect_limit"), F.lit("redirect_limit"))
             .when(~bypass & final_offsite, F.lit("offsite"))
             .when(~F.coalesce(F.col("final_robots_ok"), F.lit(True)), F.lit("robots"))
             .when(F.col("capture_id").isNull(), F.lit("not_captured"))
             .when(~F.col("status").between(200, 299), F.lit("http_status"))
         )
-        return r.withColumn("reason", reason).withColumnRenamed("fin", "served_key").drop(
-            "robots_ok", "final_robots_ok", "r_outcome")
+        repaired = F.coalesce("repaired", F.lit(False))
+        return r.withColumn("reason", reason).withColumn("repaired", repaired).withColumnRenamed("fin", "served_key").drop(
+            "robots_ok", "final_robots_ok", "r_outcome", "barred")
 
     def dedupe(self, reqs: DataFrame) -> DataFrame:
         """One request per canonical URL within the job; flagged requests all pass."""
@@ -213,51 +216,62 @@ class CrawlRun:
 
     @cached_property
     def next_pages(self) -> DataFrame:
-        """Next-page request of every served review page: capture_id, next_url, next_key, reason."""
+        """Next-page request of every served review page: capture_id, next_url, next_key, reason, repaired."""
         forms = P.pagination_forms(self.review_pages)
         nxt = R.next_review_requests(forms).select("capture_id", F.col("next_url").alias("url"))
         reqs = _requests(nxt.withColumn("_cap", F.col("capture_id")), "reviews", self.job_id)
         checked = self.check(reqs).select(
             F.col("_cap").alias("from_capture"), F.col("url").alias("next_url"),
             F.col("url_key").alias("next_key"), "served_key", F.col("capture_id").alias("next_capture"),
-            "reason")
+            "reason", "repaired")
         return cut_lineage(checked)
 
     @cached_property
     def chains(self) -> DataFrame:
-        """Every reached review page: key, url, app_id, depth, capture_id (null if unserved), reason."""
+        """Every reached review page: key, url, app_id, depth, capture_id (null if unserved), reason.
+
+        repaired tells whether its chain came through a repaired redirect, here or earlier.
+        """
         seeds = self.seeds.where(F.col("reason").isNull() | ~F.col("reason").isin("offsite", "robots"))
-        seed_rows = seeds.select(F.col("url_key").alias("key"), "url", F.col("app_id").alias("label"))
+        seed_rows = seeds.select(F.col("url_key").alias("key"), "url", F.col("app_id").alias("label"),
+                                 F.col("repaired").alias("marked"))
         # a page's outgoing edge exists when it is served and its next request passes the filters
         served_from = self.next_pages.where(~F.coalesce(F.col("reason").isin("offsite", "robots"), F.lit(False)))
         nodes = self.seeds.select(F.col("url_key").alias("key"), "capture_id", "reason").unionByName(
             self.next_pages.select(F.col("next_key").alias("key"), F.col("next_capture").alias("capture_id"),
                                    "reason")).dropDuplicates(["key"])
         edges = (nodes.where(F.col("reason").isNull())
-                 .join(served_from.select(F.col("from_capture").alias("capture_id"), "next_key", "next_url"),
+                 .join(served_from.select(F.col("from_capture").alias("capture_id"), "next_key", "next_url",
+                                           F.col("repaired").alias("marked")),
                        "capture_id")
-                 .select("key", "next_key", "next_url"))
+                 .select("key", "next_key", "next_url", "marked"))
         reached = follow_chains(seed_rows, edges)
         out = reached.join(nodes, "key", "left").select(
-            "key", "url", F.col("label").alias("app_id"), "depth", "capture_id", "reason")
+            "key", "url", F.col("label").alias("app_id"), "depth", "capture_id", "reason",
+            F.col("marked").alias("repaired"))
         return cut_lineage(out)
 
     @cached_property
     def review_page_rows(self) -> DataFrame:
-        """Reached and served review pages: url, app_id, depth, capture_id (each page read once)."""
+        """Reached and served review pages: url, app_id, depth, repaired, capture_id (each page read once)."""
         served = self.chains.where(F.col("reason").isNull())
-        first = F.min(F.struct("depth", "app_id", "url", "key"))
+        first = F.min(F.struct("depth", "app_id", "url", "key", "repaired"))
         return (served.groupBy("capture_id").agg(first.alias("b"))
-                .select("b.key", "b.url", "b.app_id", "b.depth", "capture_id"))
+                .select("b.key", "b.url", "b.app_id", "b.depth", "b.repaired", "capture_id"))
 
-    @cached_property
+    @property
     def reviews(self) -> DataFrame:
         """Review records of every reached page; app_id is the id that started the chain."""
+        return self.marked_reviews.drop("repaired")
+
+    @cached_property
+    def marked_reviews(self) -> DataFrame:
+        """The reviews, with whether their page's chain came through a repaired redirect."""
         cards = P.review_records(self.review_pages).drop("app_id")
-        pages = self.review_page_rows.select("capture_id", "app_id", "depth")
+        pages = self.review_page_rows.select("capture_id", "app_id", "repaired")
         return pages.join(cards, "capture_id").select(
             "app_id", "found_helpful", "title", "hours", "content", "user_href",
-            "products_in_account", "miniprofile")
+            "products_in_account", "miniprofile", "repaired")
 
     # -- outcomes --------------------------------------------------------------
     @cached_property

@@ -49,6 +49,12 @@ GAMES_SCHEMA = T.StructType(
 )
 GAMES_FEED_SCHEMA = T.StructType(GAMES_SCHEMA.fields + [T.StructField("exported_at", T.TimestampType())])
 
+GAMES_EXPORTS_SCHEMA = T.StructType([
+    T.StructField("app_id", T.StringType()),
+    T.StructField("products", T.StringType()),
+    T.StructField("exported_at", T.TimestampType()),
+])
+
 REVIEW_COLUMNS = ["app_id", "found_helpful", "title", "hours", "content", "user_href",
                   "products_in_account", "miniprofile"]
 REVIEWS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REVIEW_COLUMNS])
@@ -58,6 +64,7 @@ SCHEMAS = {
     "crawl_jobs": CRAWL_JOBS_SCHEMA,
     "request_log": REQUEST_LOG_SCHEMA,
     "games_feed": GAMES_FEED_SCHEMA,
+    "games_exports": GAMES_EXPORTS_SCHEMA,
 }
 
 
@@ -120,6 +127,10 @@ class Tables:
     def request_log(self) -> DataFrame:
         return read_request_log(self.spark, self.path("request_log"))
 
+    @property
+    def games_exports(self) -> DataFrame:
+        return read_table(self.spark, self.path("games_exports"), GAMES_EXPORTS_SCHEMA)
+
     @property
     def games_feed(self) -> DataFrame:
         return read_games_feed(self.spark, self.path("games_feed"))
