@@ -41,7 +41,7 @@ def _version(spark: SparkSession, path: str) -> tuple:
     return tuple(files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
 
 
-def _run(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB, with_reviews: bool = True,
+def _run(spark: SparkSession, tables_dir: str, job_id: int | None = DEFAULT_JOB, with_reviews: bool = True,
          repair_redirects: bool = False) -> CrawlRun:
     t = Tables(spark, tables_dir)
     app = (spark.sparkContext.applicationId, _version(spark, t.path("crawl_jobs")), _version(spark, t.path("captures")))
@@ -53,7 +53,10 @@ def _run(spark: SparkSession, tables_dir: str, job_id: int = DEFAULT_JOB, with_r
         for other_key, other in _RUNS.items():
             if other is not run and other_key[:2] == key[:2]:
                 run.share_pages(other)
-        other = _RUNS.get((*key[:3], not with_reviews, repair_redirects))
+        every = _RUNS.get((*key[:2], None, with_reviews, repair_redirects))
+        if every and "seeds" in every.__dict__:
+            run.take_job(every)
+        other = _RUNS.get((*key[:2], job_id, not with_reviews, repair_redirects))
         if other and "store" in other.__dict__:
             run.share_catalogue(other)
     return run
@@ -160,9 +163,8 @@ def store_request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_review_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    apps = P.app_id_gate(t.captures, SITE).where("passed")
-    return R.first_review_requests(apps, t.crawl_jobs, P.current_token(t.captures, SITE), SITE)
+    """First review request of every game that each job's own search pages lead to."""
+    return _run(spark, tables_dir, None).seeds.select("job_id", "app_id", "url")
 
 
 def next_review_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,6 +353,7 @@ def crawl_jobs_to_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     operator requests. Returns what each added: job_id, dataset, rows_added and apps (distinct app ids).
     """
     order = Tables(spark, tables_dir).crawl_jobs.orderBy("created_at", "job_id").select("job_id").collect()
+    _run(spark, tables_dir, None).seeds
     added = [part for job in order for part in _crawl_to_feeds(spark, tables_dir, job.job_id)]
     if not added:
         return spark.createDataFrame([], "job_id long, dataset string, rows_added long, apps long")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift.functions import urls as U
+from crawlsift.plans.util import broadcast_if_small
 from crawlsift.site import DEFAULT_SITE, StoreSite
 
 
@@ -94,15 +95,13 @@ def store_request_urls(links: DataFrame, snr, site: StoreSite = DEFAULT_SITE) ->
 
 def first_review_requests(app_ids: DataFrame, jobs: DataFrame, token: DataFrame,
                           site: StoreSite = DEFAULT_SITE) -> DataFrame:
-    """First review page of every (job, distinct app_id): job_id, app_id, url.
+    """First review page of every distinct job_id and app_id of ``app_ids``: job_id, app_id, url.
 
     app id, token and language are inserted as they are, without encoding.
     """
-    params = crawl_job_parameters(jobs, site)
-    # crawl jobs are a handful of operator requests: their settings travel as one scalar array
-    settings = params.agg(F.collect_list(F.struct("job_id", "language"))).scalar()
-    apps = app_ids.select("app_id").distinct()
-    per_job = apps.select("app_id", F.inline(settings)).withColumn("snr", token.select("snr").scalar())
+    languages = crawl_job_parameters(jobs, site).select("job_id", "language")
+    per_job = app_ids.select("job_id", "app_id").distinct().join(broadcast_if_small(languages), "job_id")
+    per_job = per_job.withColumn("snr", token.select("snr").scalar())
     return per_job.select("job_id", "app_id",
                           F.format_string(site.review_url_format, F.col("app_id"), F.col("snr"),
                                           F.col("language")).alias("url"))

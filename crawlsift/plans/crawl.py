@@ -27,9 +27,9 @@ from crawlsift.site import DEFAULT_SITE, StoreSite
 
 log = logging.getLogger(__name__)
 
-def _requests(df: DataFrame, kind: str, job_id: int, snr=None, app_id=None) -> DataFrame:
+def _requests(df: DataFrame, kind: str, snr=None, app_id=None) -> DataFrame:
     return df.select(
-        F.lit(job_id).cast("bigint").alias("job_id"), F.lit(kind).alias("kind"), "url",
+        "job_id", F.lit(kind).alias("kind"), "url",
         (snr if snr is not None else F.lit(None).cast("string")).alias("snr"),
         (app_id if app_id is not None else F.lit(None).cast("string")).alias("app_id"),
         F.lit(False).alias("dont_filter"), *[c for c in df.columns if c.startswith("_")])
@@ -38,6 +38,9 @@ def _requests(df: DataFrame, kind: str, job_id: int, snr=None, app_id=None) -> D
 class CrawlRun:
     """The replay of one crawl job over a captures table.
 
+    Without a ``job_id``, the walk up to the first review requests (catalog, links,
+    store, seeds) is made for all jobs at once, and ``take_job`` hands a job its share.
+
     ``domains`` are the allowed hosts; ``repair_redirects`` rewrites 302s from
     a game's reviews to a moved game's community page into review requests.
     Results are exposed as frames: requests with their outcome, games,
@@ -47,7 +50,7 @@ class CrawlRun:
     # job-independent tables: answers, redirects, robots rules, token and parsed pages
     SHARED = ("answers", "redirects", "robots", "token", "store_pages", "review_pages")
 
-    def __init__(self, jobs: DataFrame, captures: DataFrame, job_id: int,
+    def __init__(self, jobs: DataFrame, captures: DataFrame, job_id: int | None,
                  site: StoreSite = DEFAULT_SITE, domains: tuple[str, ...] | None = None,
                  repair_redirects: bool = False, with_reviews: bool = True):
         self.jobs = jobs
@@ -57,7 +60,7 @@ class CrawlRun:
         self.domains = tuple(domains or (site.reviews_domains if with_reviews else site.games_domains))
         self.repair_redirects = repair_redirects
         self.with_reviews = with_reviews
-        self.job = jobs.where(F.col("job_id") == job_id)
+        self.job = jobs if job_id is None else jobs.where(F.col("job_id") == job_id)
 
     def share_pages(self, other: "CrawlRun") -> None:
         """Reuse the job-independent tables another replay over the same captures computed."""
@@ -66,6 +69,14 @@ class CrawlRun:
                 continue
             if name in other.__dict__ and name not in self.__dict__:
                 self.__dict__[name] = other.__dict__[name]
+        if self.domains == other.domains and self.repair_redirects == other.repair_redirects and "next_pages" in other.__dict__:
+            self.__dict__.setdefault("next_pages", other.next_pages)
+
+    def take_job(self, every: "CrawlRun") -> None:
+        """Take this job's requests from a replay of all jobs with the same allowed hosts."""
+        self.share_pages(every)
+        for name in ("catalog", "links", "store", "seeds"):
+            self.__dict__[name] = getattr(every, name).where(F.col("job_id") == self.job_id)
 
     def share_catalogue(self, other: "CrawlRun") -> None:
         """Reuse another replay's walk from the landing page to the store pages of the same job.
@@ -145,7 +156,7 @@ class CrawlRun:
         flagged = F.coalesce(F.col("dont_filter"), F.lit(False))
         order = [c for c in keyed.columns if c.startswith("_o")] or ["url"]
         first = F.min_by(F.struct(*keyed.columns), F.struct(*order))
-        kept = keyed.where(~flagged).groupBy("_key").agg(first.alias("r")).select("r.*")
+        kept = keyed.where(~flagged).groupBy("job_id", "_key").agg(first.alias("r")).select("r.*")
         return kept.unionByName(keyed.where(flagged)).drop("_key")
 
     # -- the hops ------------------------------------------------------------
@@ -164,7 +175,7 @@ class CrawlRun:
                 F.lit(False).alias("dont_filter"), F.col("start").alias("_o_start")))
 
         setup = cut_lineage(self.check(planned(None).where("kind <> 'search'")))
-        counted = setup.where("kind = 'count' and reason is null").select("url_key", "capture_id")
+        counted = setup.where("kind = 'count' and reason is null").select("url_key", "capture_id").distinct()
         sizes = P.catalog_sizes(self.captures).drop("url").join(counted, "capture_id")
         searches = self.check(planned(sizes).where("kind = 'search'"))
         return cut_lineage(setup.unionByName(searches))
@@ -178,13 +189,14 @@ class CrawlRun:
 
     @cached_property
     def links(self) -> DataFrame:
-        """Anchors of the job's served search pages: capture_id, pos, href, url (null if unusable)."""
-        served = self.catalog.where((F.col("kind") == "search") & F.col("reason").isNull())
+        """Anchors of the job's served search pages: job_id, capture_id, pos, href, url (null if unusable)."""
+        served = self.catalog.where((F.col("kind") == "search") & F.col("reason").isNull()).select("job_id", "capture_id").distinct()
         links = P.result_links(self.captures).join(served.select("capture_id").distinct(), "capture_id")
         snr = self.token.select("snr").scalar()
-        return R.store_request_urls(links, snr, self.site).unionByName(
+        urls = R.store_request_urls(links, snr, self.site).unionByName(
             links.where(F.col("href").isNull()).select("capture_id", "pos", "href",
                                                        F.lit(None).cast("string").alias("url")))
+        return urls.join(served, "capture_id")
 
     @cached_property
     def store(self) -> DataFrame:
@@ -192,7 +204,7 @@ class CrawlRun:
         snr = self.token.select("snr").scalar()
         reqs = self.links.where(F.col("url").isNotNull()).withColumn("_snr", snr)
         reqs = _requests(reqs.withColumn("_o_cap", F.col("capture_id")).withColumn("_o_pos", F.col("pos")),
-                         "store", self.job_id, snr=F.col("_snr"))
+                         "store", snr=F.col("_snr"))
         checked = self.check(self.dedupe(reqs))
         gate = self.store_pages.select("capture_id", "app_id", "passed")
         return cut_lineage(checked.drop("app_id").join(gate, "capture_id", "left"))
@@ -209,9 +221,8 @@ class CrawlRun:
     def seeds(self) -> DataFrame:
         """First review request of every app id on the job's passing store pages, checked."""
         ok = self.store.where(F.col("reason").isNull() & F.coalesce("passed", F.lit(False)))
-        apps = ok.select("app_id").distinct()
-        first = R.first_review_requests(apps, self.job, self.token, self.site)
-        reqs = _requests(first, "reviews", self.job_id, app_id=F.col("app_id"))
+        first = R.first_review_requests(ok, self.job, self.token, self.site)
+        reqs = _requests(first, "reviews", app_id=F.col("app_id"))
         return cut_lineage(self.check(reqs))
 
     @cached_property
@@ -219,7 +230,9 @@ class CrawlRun:
         """Next-page request of every served review page: capture_id, next_url, next_key, reason, repaired."""
         forms = P.pagination_forms(self.review_pages)
         nxt = R.next_review_requests(forms).select("capture_id", F.col("next_url").alias("url"))
-        reqs = _requests(nxt.withColumn("_cap", F.col("capture_id")), "reviews", self.job_id)
+        # the same for every job
+        nxt = nxt.withColumn("job_id", F.lit(None).cast("bigint"))
+        reqs = _requests(nxt.withColumn("_cap", F.col("capture_id")), "reviews")
         checked = self.check(reqs).select(
             F.col("_cap").alias("from_capture"), F.col("url").alias("next_url"),
             F.col("url_key").alias("next_key"), "served_key", F.col("capture_id").alias("next_capture"),
