@@ -81,7 +81,7 @@ def train(texts: DataFrame) -> np.ndarray:
         counts = cut_lineage(counts.groupBy(F.col("gram").bitwiseAND((1 << BITS * order) - 1).alias("gram")).agg(F.count("*").alias("n")))
         orders.append(counts)
 
-    table = np.full(1, 1 / (1 << BITS))
+    table = np.full(1, 1 / (1 << BITS), np.float32)
     for counts in reversed(orders):
         n1, n2, n3, n4 = counts.agg(*[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)]).first()
         y = n1 / (n1 + 2 * n2) if n1 else 0.5
@@ -95,11 +95,12 @@ def train(texts: DataFrame) -> np.ndarray:
         contexts = contexts.select(F.col("context").cast("int"), F.col("rest").cast("float")).toArrow()
         rest = np.ones(len(table), np.float32)
         rest[contexts["context"].to_numpy()] = contexts["rest"].to_numpy()
-        # a gram's lower order drops its first symbol
-        lower = np.tile(table.reshape(-1), 1 << BITS)[:len(table) << BITS] if len(table) > 1 else np.repeat(table, 1 << BITS)
-        table = (np.repeat(rest, 1 << BITS) * lower).astype(np.float32)
+        # a gram's lower order drops its first symbol; the table is filled in place, as it is the largest thing here
+        lower, table = table, np.repeat(rest, 1 << BITS)
+        table.reshape(1 << BITS, -1)[...] *= lower
         table[shares["gram"].to_numpy()] += shares["share"].to_numpy()
-    return np.log(np.maximum(table, 1e-9)).astype(np.float16)
+    np.maximum(table, 1e-9, out=table)
+    return np.log(table, out=table).astype(np.float16)
 
 
 def perplexities(docs: DataFrame, model: np.ndarray) -> DataFrame:
