@@ -2,145 +2,177 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlsift.llm.hashing import text_bytes
-from crawlsift.plans.util import broadcast_if_small, cut_lineage
-
-ORDER, BITS = 4, 6
-# Groups of bytes that count as one symbol each, besides single small letters.
-GROUPS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", ".", ",", "!?", ":;", "'\"`", "-_", "()[]{}", "|", "*#$%&<>", "/\\", "=+~^@"]
-# Share of trusted text of a language that lies below its limit, and the room left above it.
-QUANTILE, ROOM = 0.995, 1.1
-
-
-@lru_cache(1)
-def symbols() -> np.ndarray:
-    """The symbol, of 64, of each byte. Bytes of longer characters share the last 22."""
-    of = np.zeros(256, np.int32)
-    of[97:123] = np.arange(26)
-    for i, group in enumerate(GROUPS):
-        of[list(group.encode())] = 26 + i
-    of[:32] = np.where(np.arange(32) == 10, of[10], of[32])
-    of[127:] = 42 + np.arange(129) % 22
-    return of
-
-
-def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ORDER-gram that ends at each byte, as a number, and whether it lies within one text; and text starts."""
+from crawlsift.llm.storage import stored
+from crawlsift.plans.util import broadcast_if_small
+
+# An n-gram is the number that its bytes make, the last byte lowest; before a text stand zeros.
+ORDER = 5
+CHUNK = 1 << 20
+# Documents are scored in blocks of about so many bytes, each with the part of the model that it needs.
+BLOCK = 16 << 20
+# One in so many trusted documents is kept out of the model, to see how trusted text that is new to it scores.
+HELD_OUT = 5
+# Limits are set apart for texts of up to so many bytes, as short texts vary more.
+LENGTHS = [64, 256, 1024, 4096]
+QUANTILE = 0.995
+
+
+def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-gram that ends at each byte of the texts, and the place of its text, a chunk at a time."""
     data, starts = text_bytes(texts)
-    code = symbols()[data]
-    gram = np.zeros(len(code), np.int32)
-    for k in range(ORDER):
-        gram[k:] |= code[:len(code) - k] << (BITS * k)
-    inside = np.ones(len(code), bool)
-    for k in range(ORDER - 1):
-        at = starts[:-1] + k
-        inside[at[at < starts[1:]]] = False
-    return gram, inside, starts
+    for a in range(0, len(data), CHUNK):
+        b = min(a + CHUNK, len(data))
+        first, last = np.clip(starts[:-1], a, b), np.clip(starts[1:], a, b)
+        text = np.repeat(np.arange(len(texts)), last - first)
+        before = np.arange(a, b) - starts[text]
+        gram = data[a:b].astype(np.int64)
+        for k in range(1, ORDER):
+            skip = max(k - a, 0)
+            earlier = data[a + skip - k:max(b - k, 0)].astype(np.int64) << (8 * k)
+            gram[skip:] |= np.where(before[skip:] >= k, earlier, 0)
+        yield gram, text
 
 
-def slices(batches):
-    for batch in batches:
-        for part in range(0, len(batch), 256):
-            yield batch.slice(part, 256)
+def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of all parts and the sums of their counts."""
+    gram, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return gram, np.bincount(place, np.concatenate([n for _, n in parts]), len(gram)).astype(np.int64)
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """How often each ORDER-gram occurs in the column text: gram and n, added up per task first."""
+def count_grams(docs: DataFrame) -> DataFrame:
+    """gram and n for every n-gram of the column text; n counts only rows where the column trains is true."""
 
     def count(batches):
-        total = np.zeros(1 << BITS * ORDER, np.int64)
-        for rows in slices(batches):
-            gram, inside, _ = grams(rows["text"])
-            gram, n = np.unique(gram[inside], return_counts=True)
-            total[gram] += n
-        some = np.flatnonzero(total)
-        for part in range(0, len(some), 1 << 16):
-            gram = some[part:part + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(gram, pa.int32()), pa.array(total[gram])], ["gram", "n"])
-
-    return texts.select("text").mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def train(texts: DataFrame) -> np.ndarray:
-    """Interpolated modified Kneser-Ney model: the log probability of the last symbol of every ORDER-gram.
-
-    Each order joins its counts with the totals of their contexts, both sharded by context, to get
-    discounted shares and the weight left to the next lower order. Lower orders count the different
-    symbols seen before a gram. There are 64**4 grams at most, so the finished table has a fixed size.
+        parts = []
+        for batch in batches:
+            trains = batch["trains"].to_numpy(zero_copy_only=False).astype(bool)
+            for gram, text in grams(batch["text"]):
+                used = trains[text]
+                parts.append(np.unique(gram[used], return_counts=True))
+                other = np.unique(gram[~used])
+                parts.append((other, np.zeros(len(other), np.int64)))
+            if sum(len(g) for g, _ in parts) > 4 * CHUNK:
+                parts = [add_up(parts)]
+                if len(parts[0][0]) > 2 * CHUNK:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, parts.pop())], ["gram", "n"])
+        if parts:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, add_up(parts))], ["gram", "n"])
+
+    return docs.select("text", "trains").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def train(docs: DataFrame) -> DataFrame:
+    """Interpolated modified Kneser-Ney model: gram and the log probability of its last byte after the others.
+
+    It has every n-gram of the documents, those that no training text holds included. Each order takes
+    the totals of its contexts, sharded by context, and joins the next lower order, sharded by what the
+    two share. Lower orders count the different bytes seen before an n-gram.
     """
-    counts = cut_lineage(count_grams(texts))
-    orders = [counts]
+    orders = [stored(count_grams(docs))]
     for order in range(ORDER - 1, 0, -1):
-        counts = cut_lineage(counts.groupBy(F.col("gram").bitwiseAND((1 << BITS * order) - 1).alias("gram")).agg(F.count("*").alias("n")))
-        orders.append(counts)
+        suffix = F.col("gram").bitwiseAND((1 << 8 * order) - 1)
+        orders.append(stored(orders[-1].groupBy(suffix.alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))))
 
-    table = np.full(1, 1 / (1 << BITS), np.float32)
-    for counts in reversed(orders):
-        n1, n2, n3, n4 = counts.agg(*[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)]).first()
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    lower = None
+    for order, counts in enumerate(reversed(orders), 1):
+        n1, n2, n3, n4 = counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
         y = n1 / (n1 + 2 * n2) if n1 else 0.5
         discounts = [max(0.0, min(k, k - (k + 1) * y * more / n)) if n else k * 0.5
                      for k, n, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        discount = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-        parts = counts.withColumn("context", F.shiftright("gram", BITS)).withColumn("discount", discount)
-        contexts = parts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("rest"))
-        shares = parts.join(contexts, "context").select(
-            "gram", ((F.col("n") - F.col("discount")) / F.col("total")).cast("float").alias("share")).toArrow()
-        contexts = contexts.select(F.col("context").cast("int"), F.col("rest").cast("float")).toArrow()
-        rest = np.ones(len(table), np.float32)
-        rest[contexts["context"].to_numpy()] = contexts["rest"].to_numpy()
-        # a gram's lower order drops its first symbol; the table is filled in place, as it is the largest thing here
-        lower, table = table, np.repeat(rest, 1 << BITS)
-        table.reshape(1 << BITS, -1)[...] *= lower
-        table[shares["gram"].to_numpy()] += shares["share"].to_numpy()
-    np.maximum(table, 1e-9, out=table)
-    return np.log(table, out=table).astype(np.float16)
-
-
-def perplexities(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """doc_id, lang and the perplexity per byte of each whole text; null for texts of under ORDER bytes."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches):
-        for rows in slices(batches):
-            gram, inside, starts = grams(rows["text"])
-            chance = np.where(inside, shared.value[gram], 0).astype(float)
-            total = np.append(0, np.cumsum(chance))
-            n = np.diff(np.append(0, np.cumsum(inside))[starts])
-            mean = np.diff(total[starts]) / np.maximum(n, 1)
-            yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], rows["lang"], pa.array(np.exp(-mean), mask=n == 0)], ["doc_id", "lang", "perplexity"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text").mapInArrow(
-        score, "doc_id long, lang string, perplexity double")
+        n = F.col("n")
+        discount = F.when(n == 0, 0.0).when(n == 1, discounts[0]).when(n == 2, discounts[1]).otherwise(discounts[2])
+        parts = counts.withColumn("discount", discount).withColumn("total", F.sum("n").over(context)).select(
+            "gram", F.col("gram").bitwiseAND((1 << 8 * (order - 1)) - 1).alias("suffix"),
+            F.coalesce(F.try_divide(n - F.col("discount"), "total"), F.lit(0.0)).alias("share"),
+            F.coalesce(F.try_divide(F.sum("discount").over(context), "total"), F.lit(1.0)).alias("rest"))
+        parts = parts.withColumn("chance", F.lit(1 / 256)) if lower is None else parts.join(lower, "suffix")
+        lower = parts.select(F.col("gram").alias("suffix"), (F.col("share") + F.col("rest") * F.col("chance")).alias("chance"))
+    return stored(lower.select(F.col("suffix").alias("gram"), F.log(F.greatest("chance", F.lit(1e-12))).cast("float").alias("log_chance")))
+
+
+def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """doc_id, lang, n_bytes and the perplexity per byte of each whole text; null for empty texts.
+
+    Documents are dealt into blocks. The distinct n-grams of a block are joined with the model, and what
+    they find meets the block's texts again, so that no task holds more of the model than its block uses.
+    """
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = ceil(n_bytes / BLOCK) or 1
+    dealt = docs.select(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
+        F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text").repartition(blocks, "block")
+
+    def distinct(batches):
+        seen = {}
+        for batch in batches:
+            block = batch["block"].to_numpy()
+            for gram, text in grams(batch["text"]):
+                of = block[text]
+                for b in np.unique(of).tolist():
+                    new = np.unique(gram[of == b])
+                    seen[b] = np.union1d(seen[b], new) if b in seen else new
+        for b, gram in seen.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), b, np.int32)), pa.array(gram)], ["block", "gram"])
+
+    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("gram")
+        gram_of, chance_of = known["gram"].to_numpy(), known["log_chance"].to_numpy()
+        out = []
+        for batch in rows.to_batches():
+            total, n = np.zeros(len(batch)), np.diff(text_bytes(batch["text"])[1])
+            for gram, text in grams(batch["text"]):
+                total += np.bincount(text, chance_of[np.searchsorted(gram_of, gram)], len(batch))
+            out.append(pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["lang"], pa.array(n), pa.array(np.exp(-total / np.maximum(n, 1)), mask=n == 0)],
+                ["doc_id", "lang", "n_bytes", "perplexity"]))
+        return pa.Table.from_batches(out, pa.schema([
+            ("doc_id", pa.int64()), ("lang", pa.string()), ("n_bytes", pa.int64()), ("perplexity", pa.float64())]))
+
+    found = dealt.mapInArrow(distinct, "block int, gram long").join(model, "gram").select("block", "gram", "log_chance")
+    return dealt.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        score, "doc_id long, lang string, n_bytes long, perplexity double")
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Keep documents that read like trusted text of their language.
 
-    ``trusted`` has the doc_id of trusted documents; all their text trains the model. A language's limit
-    is the perplexity that 99.5% of its trusted documents stay below, and a tenth more; languages without
-    any have the limit of all together. Documents of under four bytes, null ones included, are rejected.
-    Without trusted documents every other text is kept. Returns doc_id, lang, perplexity, highest and kept.
+    ``trusted`` has the doc_id of trusted documents. Four fifths of them train the model. The others set
+    the limits, for each language and class of length: the perplexity that 99.5% of them stay below, and
+    more room the fewer they are. Where a class has none, the language's limit for all lengths holds, then
+    that of all documents; without any, every text is kept. Empty and null texts are rejected. Equal rows
+    get equal verdicts, a null doc_id is never trusted, columns besides doc_id, lang and text are not
+    read, and an empty table gives an empty one. Returns doc_id, lang, n_bytes, perplexity, highest and kept.
     """
-    ids = broadcast_if_small(trusted.select(F.col("doc_id").cast("long")).distinct())
-    model = train(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi"))
-    scored = cut_lineage(perplexities(docs, model))
-    known = scored.join(ids, "doc_id", "left_semi")
-    limit = (F.percentile_approx("perplexity", QUANTILE, 10_000) * ROOM).alias("highest")
-    limits = {r["lang"]: r["highest"] for r in known.groupBy("lang").agg(limit).collect()}
-    overall = known.agg(limit).first()["highest"] or float("inf")
-    highest = F.lit(overall)
-    for lang, value in limits.items():
-        highest = F.when(F.col("lang").eqNullSafe(F.lit(lang)), value or overall).otherwise(highest)
-    return scored.withColumn("highest", highest).withColumn(
-        "kept", F.coalesce(F.col("perplexity") <= F.col("highest"), F.lit(False)))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    ids = trusted.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
+    marked = docs.join(broadcast_if_small(ids.where(~held_out).withColumn("trains", F.lit(True))), "doc_id", "left")
+    model = train(marked.withColumn("trains", F.coalesce("trains", F.lit(False))))
+
+    length = sum((F.when(F.col("n_bytes") > n, 1).otherwise(0) for n in LENGTHS), F.lit(0))
+    scored = stored(perplexities(docs, model).withColumn("length", length).withColumn("language", F.coalesce("lang", F.lit(""))))
+    known = scored.where("perplexity is not null").join(ids.where(held_out), "doc_id", "left_semi")
+    limits = known.cube("language", "length").agg(
+        (F.percentile_approx("perplexity", QUANTILE, 10_000) * (1 + 1 / F.sqrt(F.count("*")))).alias("limit"),
+        F.grouping_id().alias("level"))
+    limits = stored(limits)
+    by_length = limits.where("level = 0").select("language", "length", F.col("limit").alias("closest"))
+    by_language = limits.where("level = 1").select("language", F.col("limit").alias("wider"))
+    overall = limits.where("level = 3").agg(F.max("limit")).first()[0]
+    highest = F.coalesce("closest", "wider", F.lit(overall), F.lit(float("inf")))
+    return scored.join(by_length, ["language", "length"], "left").join(by_language, "language", "left").select(
+        "doc_id", "lang", "n_bytes", "perplexity", highest.alias("highest"),
+        F.coalesce(F.col("perplexity") <= highest, F.lit(False)).alias("kept"))
 
 
 def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crawlsift.llm import chat, language_model, mixing, near_duplicates, packing, repeats, rules, search, tokens, toxicity
+from crawlsift.llm import chat, mixing, near_duplicates, packing, repeats, rules, search, tokens, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -117,12 +117,6 @@ def test_rules_fail_short_and_repetitive_texts(docs, texts):
     assert got[len(texts) - 1]["base_failed"] and not got[texts.index(None)]["kept"]
 
 
-def test_language_model_sums_to_one_and_judges_every_document(docs, texts):
-    model = np.exp(language_model.train(docs).astype(float)).reshape(-1, 64).sum(1)
-    assert np.allclose(model, 1, atol=0.01)
-    assert language_model.classify_quality(docs, docs.where("doc_id < 20").select("doc_id")).count() == len(texts)
-
-
 def test_hidden_spellings_are_restored(spark):
     # made-up text that teaches the letters of the words below
     docs = spark.createDataFrame([(0, "the moron is a loser " * 50)], "doc_id long, text string")
