@@ -16,7 +16,9 @@ from crawlsift.plans.util import broadcast_if_small
 
 # An n-gram is the number that its bytes make, the last byte lowest; before a text stand zeros.
 ORDER = 5
-CHUNK = 1 << 20
+# Texts are read in chunks of so many bytes; a place in one takes PLACE bits.
+PLACE = 20
+CHUNK = 1 << PLACE
 # Documents are scored in blocks of about so many bytes, each with the part of the model that it needs.
 BLOCK = 16 << 20
 # One in so many trusted documents is kept out of the model, to see how trusted text that is new to it scores.
@@ -33,15 +35,22 @@ def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         b = min(a + CHUNK, len(data))
         first, last = np.clip(starts[:-1], a, b), np.clip(starts[1:], a, b)
         text = np.repeat(np.arange(len(texts)), last - first)
-        before = np.arange(a, b) - starts[text]
         gram = data[a:b].astype(np.int64)
         for k in range(1, ORDER):
             skip = max(k - a, 0)
-            earlier = data[a + skip - k:max(b - k, 0)].astype(np.int64) << (8 * k)
-            gram[skip:] |= np.where(before[skip:] >= k, earlier, 0)
+            gram[skip:] |= data[a + skip - k:max(b - k, 0)].astype(np.int64) << (8 * k)
+        # the first bytes of a text must not see the text before it
+        for k in range(1, ORDER):
+            at = starts[:-1] + k - 1
+            gram[at[(at >= a) & (at < last)] - a] &= (1 << 8 * k) - 1
         yield gram, text
 
 
+def distinct(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams in order, and how often each occurs. (Without counts, numpy takes a slower way.)"""
+    return np.unique(gram, return_counts=True)
+
+
 def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of all parts and the sums of their counts."""
     gram, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
@@ -57,9 +66,9 @@ def count_grams(docs: DataFrame) -> DataFrame:
             trains = batch["trains"].to_numpy(zero_copy_only=False).astype(bool)
             for gram, text in grams(batch["text"]):
                 used = trains[text]
-                parts.append(np.unique(gram[used], return_counts=True))
-                other = np.unique(gram[~used])
-                parts.append((other, np.zeros(len(other), np.int64)))
+                parts.append(distinct(gram[used]))
+                other, n = distinct(gram[~used])
+                parts.append((other, n * 0))
             if sum(len(g) for g, _ in parts) > 4 * CHUNK:
                 parts = [add_up(parts)]
                 if len(parts[0][0]) > 2 * CHUNK:
@@ -112,17 +121,10 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
         F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text").repartition(blocks, "block")
 
-    def distinct(batches):
-        seen = {}
-        for batch in batches:
-            block = batch["block"].to_numpy()
-            for gram, text in grams(batch["text"]):
-                of = block[text]
-                for b in np.unique(of).tolist():
-                    new = np.unique(gram[of == b])
-                    seen[b] = np.union1d(seen[b], new) if b in seen else new
-        for b, gram in seen.items():
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), b, np.int32)), pa.array(gram)], ["block", "gram"])
+    def needed(rows: pa.Table) -> pa.Table:
+        parts = [distinct(gram)[0] for batch in rows.to_batches() for gram, _ in grams(batch["text"])]
+        gram = distinct(np.concatenate([np.zeros(0, np.int64), *parts]))[0]
+        return pa.table({"block": pa.array(np.full(len(gram), rows["block"][0].as_py(), np.int32)), "gram": gram})
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("gram")
@@ -131,14 +133,18 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
         for batch in rows.to_batches():
             total, n = np.zeros(len(batch)), np.diff(text_bytes(batch["text"])[1])
             for gram, text in grams(batch["text"]):
-                total += np.bincount(text, chance_of[np.searchsorted(gram_of, gram)], len(batch))
+                # sorted together with their places, n-grams are looked up once each
+                placed = np.sort(gram << PLACE | np.arange(len(gram)))
+                gram, n_times = distinct(placed >> PLACE)
+                chance = np.repeat(chance_of[np.searchsorted(gram_of, gram)], n_times)
+                total += np.bincount(text[placed & (CHUNK - 1)], chance, len(batch))
             out.append(pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["lang"], pa.array(n), pa.array(np.exp(-total / np.maximum(n, 1)), mask=n == 0)],
                 ["doc_id", "lang", "n_bytes", "perplexity"]))
         return pa.Table.from_batches(out, pa.schema([
             ("doc_id", pa.int64()), ("lang", pa.string()), ("n_bytes", pa.int64()), ("perplexity", pa.float64())]))
 
-    found = dealt.mapInArrow(distinct, "block int, gram long").join(model, "gram").select("block", "gram", "log_chance")
+    found = dealt.groupBy("block").applyInArrow(needed, "block int, gram long").join(model, "gram").select("block", "gram", "log_chance")
     return dealt.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         score, "doc_id long, lang string, n_bytes long, perplexity double")
 
