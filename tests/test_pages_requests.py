@@ -76,7 +76,7 @@ def test_catalog_paging(spark):
 
 def test_first_review_requests(spark):
     jobs = spark.createDataFrame([(1, None, None, None, T0), (2, None, None, " English", T0)], CRAWL_JOBS_SCHEMA)
-    apps = spark.createDataFrame([("10",), ("10",), ("0",)], "app_id string")
+    apps = spark.createDataFrame([(1, "10"), (1, "10"), (1, "0"), (2, "0"), (2, "10"), (2, "20")], "job_id long, app_id string")
     token = spark.createDataFrame([("1_2",)], "snr string")
     got = sorted((r.job_id, r.app_id, r.url) for r in R.first_review_requests(apps, jobs, token).collect())
     root = "https://community.gamebazaar.test/app"
@@ -85,6 +85,7 @@ def test_first_review_requests(spark):
         (1, "10", f"{root}/10/reviews/?snr=1_2&filterLanguage=all&l=english"),
         (2, "0", f"{root}/0/reviews/?snr=1_2&filterLanguage= English&l=english"),
         (2, "10", f"{root}/10/reviews/?snr=1_2&filterLanguage= English&l=english"),
+        (2, "20", f"{root}/20/reviews/?snr=1_2&filterLanguage= English&l=english"),
     ]
 
 
