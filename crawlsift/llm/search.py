@@ -40,15 +40,20 @@ def spread_centres(points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarra
     return np.array(chosen), of
 
 
-def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
+def cover_tree(points: np.ndarray, alike: int | None = None, rows: np.ndarray | None = None) -> Node:
+    """Nodes of at most ``LEAF`` rows at the bottom. Of equal points only the first ``alike`` are kept, if given."""
     rows = np.arange(len(points)) if rows is None else rows
     own = points[rows]
     node = Node(rows, own[0], float(np.linalg.norm(own - own[0], axis=1).max()))
-    if len(rows) > LEAF and node.radius > 0:
+    if node.radius == 0:
+        node.rows = np.sort(rows)[:alike]
+        if len(node.rows) > LEAF:
+            node.children = [Node(part, own[0], 0.0) for part in np.split(node.rows, range(LEAF, len(node.rows), LEAF))]
+    elif len(rows) > LEAF:
         chosen, of = spread_centres(own, CHILDREN)
         # the centre goes first, as it stands for its node
         parts = [np.append(rows[c], rows[(of == i) & (np.arange(len(rows)) != c)]) for i, c in enumerate(chosen)]
-        node.children = [cover_tree(points, part) for part in parts]
+        node.children = [cover_tree(points, alike, part) for part in parts]
     return node
 
 
@@ -60,13 +65,17 @@ def highest(a_centre, a_radius, b_centre, b_radius):
 
 
 class Search:
-    """The k best data rows of each query; ``floor`` holds scores that k rows are known to reach."""
+    """The k best data rows of each query; ``floor`` holds scores that k rows are known to reach.
+
+    Data rows come in the order of their ids, so of equal ones only the first can be answers: k, and as many
+    more as may share the query's own id.
+    """
 
     def __init__(self, queries, query_ids, points, ids, floor, k):
         self.queries, self.query_ids, self.points, self.ids, self.floor, self.k = queries, query_ids, points, ids, floor, k
         self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
-        self.visit(cover_tree(queries), cover_tree(points))
+        self.visit(cover_tree(queries), cover_tree(points, k + int(np.unique(ids, return_counts=True)[1].max())))
 
     def visit(self, q: Node, t: Node) -> None:
         worst = np.maximum(self.scores[q.rows, -1], self.floor[q.rows]).min()
@@ -100,7 +109,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     inner products to stay below 2**53. The centres of up to 64 top nodes come from a sample of 2048 rows;
     every row joins its nearest node. The sample also gives each query a score that its k-th answer must
     reach, so query nodes skip data nodes whose balls can't reach the worst of these. Data nodes are
-    searched in blocks of some 8192 rows, each with a cover tree of its own against one of its queries.
+    searched in blocks of some 8192 rows, each with a cover tree of its own against one of some 8192 of the
+    queries that visit it, however many rows or queries are equal. Rows with a query's own id are no answers.
 
     Returns query_id, rank (from 1), vec_id and score; fewer than k rows where there are fewer others.
     """
@@ -130,7 +140,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     assigned = cut_lineage(vectors.select("vec_id", "vector", "query").mapInArrow(
         assign, "vec_id long, vector array<long>, query boolean, node int, distance double, floor double"))
     balls = assigned.groupBy("node").agg(
-        F.max("distance").alias("radius"), F.count("*").alias("n"),
+        F.max("distance").alias("radius"), F.count("*").alias("n"), F.count_if("query").alias("n_queries"),
         F.max(F.when(F.col("query"), F.col("distance"))).alias("query_radius"),
         F.min(F.when(F.col("query"), F.col("floor"))).alias("worst")).collect()
     blocks = {b["node"]: -(-b["n"] // BLOCK) for b in balls}
@@ -140,24 +150,31 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             near[q["node"]] = [t["node"] for t in balls if highest(
                 centres[q["node"]], q["query_radius"], centres[t["node"]], t["radius"]) >= q["worst"]]
 
-    def n_blocks(node):
-        return F.element_at(F.lit([blocks.get(i, 0) for i in range(len(centres))]).cast("array<int>"), node + 1)
+    visitors = {t["node"]: sum(q["n_queries"] for q in balls if t["node"] in near[q["node"]]) for t in balls}
+    groups = {node: -(-n // BLOCK) for node, n in visitors.items()}
+
+    def of_node(numbers: dict[int, int]) -> Column:
+        return F.element_at(F.lit([numbers.get(i, 0) for i in range(len(centres))]).cast("array<int>"), F.col("node") + 1)
 
-    data = assigned.select("vec_id", "vector", "node", F.pmod(F.xxhash64("vec_id"), n_blocks(F.col("node"))).cast("int").alias("block"))
+    data = assigned.where(of_node(groups) > 0).select(
+        "vec_id", "vector", "node", F.pmod(F.xxhash64("vec_id"), of_node(blocks)).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), of_node(groups) - 1)).alias("group"))
     visits = F.array(*[F.lit(x).cast("array<int>") for x in near])
     queries = assigned.where("query").select(
         F.col("vec_id").alias("query_id"), "vector", "floor", F.explode(F.element_at(visits, F.col("node") + 1)).alias("node"))
-    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks(F.col("node")) - 1)))
+    queries = queries.withColumn("group", F.pmod(F.xxhash64("query_id"), of_node(groups)).cast("int")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), of_node(blocks) - 1)))
 
     def search(asked: pa.Table, given: pa.Table) -> pa.Table:
         if not len(asked) or not len(given):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
-        ids = asked["query_id"].to_numpy()
+        ids, given = asked["query_id"].to_numpy(), given.sort_by("vec_id")
         s = Search(matrix(asked["vector"]), ids, matrix(given["vector"]), given["vec_id"].to_numpy(), asked["floor"].to_numpy(), k)
         some = np.isfinite(s.scores)
         return pa.table({"query_id": np.repeat(ids, some.sum(1)), "vec_id": s.found[some], "score": s.scores[some].astype(np.int64)})
 
-    found = queries.groupBy("node", "block").cogroup(data.groupBy("node", "block")).applyInArrow(
+    task = ["node", "block", "group"]
+    found = queries.groupBy(task).cogroup(data.groupBy(task)).applyInArrow(
         search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

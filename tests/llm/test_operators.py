@@ -87,6 +87,25 @@ def test_search_equals_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_search_among_copies_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK", 500)
+    rng = np.random.default_rng(2)
+    points = np.where(np.arange(3000)[:, None] % 3 > 0, [2, -1, 3, 1], rng.integers(-3, 4, (3000, 4)))
+    ids = np.arange(3000)
+    ids[1:9] = 1  # one id on several rows
+    rows = list(zip(ids.tolist(), points.tolist()))
+    found = search.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 2 == 0).collect()
+    got = {}
+    for r in sorted(found, key=lambda r: r["rank"]):
+        got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    scores = points @ points.T
+    for q in range(3000):
+        if ids[q] % 2 == 0:
+            best = [i for i in np.lexsort((ids, -scores[q])) if ids[i] != ids[q]][:5]
+            assert got.pop(ids[q]) == [(ids[i], scores[q, i]) for i in best]
+    assert not got
+
+
 def test_mix_reaches_targets_and_repeats_at_most_twice(docs):
     rows = mixing.mix_sources(docs)[0].collect()
     assert all(r["taken"] <= 2 * r["size"] for r in rows)
