@@ -133,6 +133,21 @@ class Document:
             node.last = n
         del stack[i:]
 
+    def _close_formatting(self, stack: list[Node], i: int, at: int, end_of_tag: int | None) -> None:
+        """Close the formatting element at i; a block opened inside it stays open and moves behind it."""
+        j = next((j for j in range(i + 1, len(stack)) if stack[j].tag in SPECIAL), None)
+        if j is None:
+            return self._close_through(stack, i, at, end_of_tag)
+        block = stack[j]
+        stack[j - 1].kids.pop()
+        block.parent = stack[i].parent
+        block.parent.kids.append(block)
+        for node in stack[i:j]:
+            node.end, node.last = at, block.idx
+        if end_of_tag is not None:
+            stack[i].end = end_of_tag
+        del stack[i:j]
+
     def _find_open(self, stack, names, limits=SCOPE_LIMIT):
         for i in range(len(stack) - 1, 0, -1):
             t = stack[i].tag
@@ -203,7 +218,8 @@ class Document:
                 tag = end_name.lower()
                 i = self._find_open(stack, (tag,), _end_limits(tag))
                 if i > 0:
-                    self._close_through(stack, i, s, pos)
+                    close = self._close_formatting if tag in FORMATTING else self._close_through
+                    close(stack, i, s, pos)
             else:
                 stack[-1].kids.append(_COMMENT)
         self._close_through(stack, 1, n, None)
@@ -227,6 +243,9 @@ class Document:
             i = self._find_open(stack, ("tr", "td", "th"), {"table", "html"})
         elif tag == "a":
             i = self._find_open(stack, ("a",))
+            if i > 0:
+                self._close_formatting(stack, i, at, None)
+            return
         else:
             return
         if i > 0:

@@ -147,6 +147,19 @@ def test_end_tags_close_only_what_they_may():
     assert outer(f"<ul><li>{items}</li></ul>", "ul")[1] == items
 
 
+def test_blocks_outlive_the_formatting_around_them():
+    block = "<div id=x>a</b>b<i>c</i></div>"
+    page = f"<div><b><i>t{block}d</div><p>e</p>"
+    assert outer(page, "#x") == [block]
+    assert outer(page, "b") == ["<b><i>t<div id=x>a</b>"]
+    assert outer(page, "b #x") == [] and outer(page, "div > #x") == [block]
+    assert outer(page, "#x i") == ["<i>c</i>"]
+    link = "<p>a<a href=2>b</a>c</p>"
+    assert outer(f"<a href=1>{link}", "p") == [link]
+    item = "<li>a</b>b</li>"
+    assert outer(f"<ul><b>{item}</ul>", "li") == [item]
+
+
 def test_quotes_inside_unquoted_values():
     page = "<a title=it's href=/1>a</a> it's <a href='/2>3'>b</a>"
     doc = Document(page)
