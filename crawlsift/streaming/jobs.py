@@ -97,11 +97,13 @@ def stream_request_dedupe(spark: SparkSession, request_log_path: str, out_dir: s
 
 # -- games and reviews --------------------------------------------------------------
 def new_games(captures: DataFrame, site: StoreSite = DEFAULT_SITE) -> DataFrame:
-    """Per app id: first fetch time and URL of a passing store page, and its distinct URLs."""
+    """Per app id and canonical URL: the first fetch of a passing store page.
+
+    Each update reads and writes the state of one URL, however many URLs a game has.
+    """
     pages = P.parse_store_pages(captures, site, fields=[], dedupe=False).where("passed")
     first = F.min(F.struct("fetched_at", "capture_id", "url"))
-    return pages.withColumn("url_key", U.url_key(F.col("url"))).groupBy("app_id").agg(
-        first.alias("f"), F.collect_set("url_key").alias("keys"))
+    return pages.withColumn("url_key", U.url_key(F.col("url"))).groupBy("app_id", "url_key").agg(first.alias("f"))
 
 
 def stream_new_games(spark: SparkSession, captures_path: str, out_dir: str,
@@ -110,9 +112,10 @@ def stream_new_games(spark: SparkSession, captures_path: str, out_dir: str,
     writer = new_games(stream, site).writeStream.outputMode("update").foreachBatch(
         _epoch_appender(f"{out_dir}/result"))
     _run_until_done(writer, f"{out_dir}/checkpoint")
-    rows = _latest_rows(spark, f"{out_dir}/result", ["app_id"])
-    return rows.select("app_id", F.col("f.fetched_at").alias("first_fetched_at"),
-                       F.col("f.url").alias("first_url"), F.size("keys").cast("bigint").alias("pages"))
+    # a later update of a URL never has a later fetch, so the least of all updates is the last one
+    first = spark.read.parquet(f"{out_dir}/result").groupBy("app_id", "url_key").agg(F.min("f").alias("f"))
+    games = first.groupBy("app_id").agg(F.min("f").alias("f"), F.count("*").alias("pages"))
+    return games.select("app_id", F.col("f.fetched_at").alias("first_fetched_at"), F.col("f.url").alias("first_url"), "pages")
 
 
 def once_per_url(pages: DataFrame, dedupe_within: str | None = None) -> DataFrame:

@@ -34,6 +34,22 @@ def test_game_stream_restart_with_new_files(spark, data_dir):
     assert after.select("url").count() == after.select(url_key(F.col("url"))).distinct().count()
 
 
+def test_new_games_after_a_restart_equal_the_batch(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    src, second = split_source(spark, "captures", folder)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    streams.stream_new_games(spark, src, out)
+    second.coalesce(1).write.parquet(os.path.join(src, "part=2"))
+    rows = {tuple(r) for r in streams.stream_new_games(spark, src, out).collect()}
+    pages = P.parse_store_pages(Tables(spark, folder).captures, fields=[], dedupe=False).where("passed")
+    first, urls = {}, {}
+    for r in pages.select("app_id", "fetched_at", "capture_id", "url", url_key(F.col("url")).alias("k")).collect():
+        found = (r.fetched_at, r.capture_id, r.url)
+        first[r.app_id] = min(first.get(r.app_id, found), found)
+        urls.setdefault(r.app_id, set()).add(r.k)
+    assert rows == {(a, f[0], f[2], len(urls[a])) for a, f in first.items()}
+
+
 def test_request_stream_restart_with_new_files(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     src, second = split_source(spark, "request_log", folder)
