@@ -219,24 +219,27 @@ def approx_distinct_urls_per_host(spark: SparkSession, tables_dir: str) -> DataF
 def similar_games_from(games: DataFrame, k: int = 5) -> DataFrame:
     """For each game the ``k`` games with the highest Jaccard similarity of tag sets.
 
-    Pairs are found through the tag index (games sharing a tag), so pairs
-    without a shared tag, whose similarity is 0, are never formed.
+    Games with equal tags are one kind, known by its smallest app id. Kinds are compared through the tags
+    they share, and each offers its first ``k + 1`` games, which is enough for any game to skip itself. So
+    the pairs don't grow with the number of games that carry the same tags.
     """
-    tags = tag_rows(games)
-    sizes = tags.groupBy("app_id").agg(F.count("*").alias("n"))
-    a, b = tags.alias("a"), tags.alias("b")
-    shared = (a.join(b, (F.col("a.tag") == F.col("b.tag")) & (F.col("a.app_id") != F.col("b.app_id")))
-              .groupBy(F.col("a.app_id").alias("app_id"), F.col("b.app_id").alias("other_app_id"))
-              .agg(F.count("*").alias("shared")))
-    sa = sizes.select("app_id", F.col("n").alias("na"))
-    sb = sizes.select(F.col("app_id").alias("other_app_id"), F.col("n").alias("nb"))
-    scored = (shared.join(sa, "app_id").join(sb, "other_app_id")
-              .select("app_id", "other_app_id",
-                      (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("similarity")))
-    w = Window.partitionBy("app_id").orderBy(F.desc("similarity"), F.asc("other_app_id"))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("app_id", F.col("rank").cast("int"), "other_app_id",
-                         F.col("similarity").cast("double"))
+    tagged = tag_rows(games).groupBy("app_id").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
+    nth = F.row_number().over(Window.partitionBy("tags").orderBy("app_id"))
+    offered = tagged.withColumn("nth", nth).where(F.col("nth") <= k + 1)
+    kinds = offered.where("nth = 1").select("tags", F.col("app_id").alias("kind"))
+    index = kinds.select("kind", F.size("tags").alias("n"), F.explode("tags").alias("tag"))
+    others = index.select(F.col("kind").alias("other_kind"), F.col("n").alias("other_n"), "tag")
+    shared = index.join(others, "tag").groupBy("kind", "n", "other_kind", "other_n").agg(F.count("*").alias("shared"))
+    similarity = F.col("shared") / (F.col("n") + F.col("other_n") - F.col("shared"))
+    names = offered.join(kinds, "tags").select(F.col("kind").alias("other_kind"), F.col("app_id").alias("other_app_id"))
+
+    def best(rows: DataFrame, key: str, most: int) -> DataFrame:
+        order = Window.partitionBy(key).orderBy(F.desc("similarity"), "other_app_id")
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+
+    near = best(shared.select("kind", "other_kind", similarity.alias("similarity")).join(names, "other_kind"), "kind", k + 1)
+    pairs = tagged.join(kinds, "tags").drop("tags").join(near.drop("rank"), "kind").where("app_id != other_app_id")
+    return best(pairs, "app_id", k).select("app_id", F.col("rank").cast("int"), "other_app_id", "similarity")
 
 
 def similar_games_by_tags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,6 +61,7 @@ def test_similar_games_match_brute_force(spark):
     rng = random.Random(5)
     vocab = [f"t{i}" for i in range(12)]
     rows = [(str(i), "g", rng.sample(vocab, rng.randint(0, 5))) for i in range(40)]
+    rows += [(str(i), "g", ["t3", "t1"]) for i in range(40, 55)] + [("55", "g", ["t1", "t3", "t5"])]
     got = {(r.app_id, r.rank): (r.other_app_id, round(r.similarity, 9))
            for r in similar_games_from(games(spark, rows)).collect()}
     sets = {a: set(t) for a, _, t in rows}
