@@ -132,7 +132,7 @@ def review_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pagination_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.pagination_forms(P.parse_review_pages(Tables(spark, tables_dir).captures, SITE))
+    return P.pagination_forms(P.parse_review_pages(Tables(spark, tables_dir).captures, SITE, cards=False))
 
 
 # -- URLs and requests -------------------------------------------------------
@@ -168,7 +168,7 @@ def first_review_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def next_review_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    forms = P.pagination_forms(P.parse_review_pages(Tables(spark, tables_dir).captures, SITE))
+    forms = P.pagination_forms(P.parse_review_pages(Tables(spark, tables_dir).captures, SITE, cards=False))
     return R.next_review_requests(forms)
 
 

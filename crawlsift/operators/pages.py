@@ -1,17 +1,21 @@
 """Readers of the store's page kinds: landing, count/search envelopes, store and review pages.
 
 Each function takes captures, keeps the 2xx pages of its kind (the filter
-reaches the Parquet scan), parses every page once and only then removes
-repeated deliveries of one fetch, so page bodies are never shuffled.
+reaches the Parquet scan), parses every page once and removes repeated deliveries
+of one fetch before or after that, so page bodies are never shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift.functions.html import Field, Records
 from crawlsift.operators.extract import extract
+from crawlsift.plans.util import BROADCAST_MAX_ROWS, cut_lineage
 from crawlsift.site import DEFAULT_SITE, StoreSite
 
 
@@ -80,6 +84,24 @@ def result_links(captures: DataFrame) -> DataFrame:
             .dropDuplicates(["capture_id", "pos"]))
 
 
+def once_each(pages: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``parse(pages)`` with one row per capture_id, whatever was delivered repeatedly.
+
+    Copies are found by their file and row number and left out before parsing, so no page text is shuffled.
+    Rows that don't come from files, or very many repeated captures, are reduced after parsing.
+    """
+    try:
+        placed = pages.withColumn("place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return parse(pages).dropDuplicates(["capture_id"])
+    repeated = cut_lineage(placed.groupBy(F.col("capture_id").alias("repeated_id")).agg(
+        F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    if repeated.count() > BROADCAST_MAX_ROWS:
+        return parse(pages).dropDuplicates(["capture_id"])
+    marked = placed.join(F.broadcast(repeated), F.col("capture_id").eqNullSafe(F.col("repeated_id")), "left")
+    return parse(marked.where("first is null or first = place").select(pages.columns))
+
+
 def parse_store_pages(captures: DataFrame, site: StoreSite = DEFAULT_SITE,
                       fields: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """capture_id, url, fetched_at, passed and the game fields of every 2xx store page.
@@ -88,11 +110,13 @@ def parse_store_pages(captures: DataFrame, site: StoreSite = DEFAULT_SITE,
     """
     specs = site.game_fields if fields is None else {
         k: site.game_fields[k] for k in ["app_id", *fields] if k in site.game_fields}
-    parsed = extract(ok_pages(captures, "store"), "body", fields=specs,
-                     keep=["capture_id", "url", "fetched_at"])
-    passed = F.coalesce(F.col("app_id") != "", F.lit(False))
-    parsed = parsed.withColumn("passed", passed)
-    return parsed.dropDuplicates(["capture_id"]) if dedupe else parsed
+
+    def parse(pages: DataFrame) -> DataFrame:
+        return extract(pages, "body", fields=specs, keep=["capture_id", "url", "fetched_at"])
+
+    pages = ok_pages(captures, "store")
+    parsed = once_each(pages, parse) if dedupe else parse(pages)
+    return parsed.withColumn("passed", F.coalesce(F.col("app_id") != "", F.lit(False)))
 
 
 def app_id_gate(captures: DataFrame, site: StoreSite = DEFAULT_SITE) -> DataFrame:
@@ -106,24 +130,19 @@ def game_records(captures: DataFrame, site: StoreSite = DEFAULT_SITE) -> DataFra
     return parsed.where("passed").select("capture_id", *site.game_fields.keys())
 
 
-def parse_review_pages(captures: DataFrame, site: StoreSite = DEFAULT_SITE) -> DataFrame:
-    """One parse per 2xx review page giving both its cards and its next-page form.
+def parse_review_pages(captures: DataFrame, site: StoreSite = DEFAULT_SITE, cards: bool = True) -> DataFrame:
+    """One parse per 2xx review page giving both its cards (unless left out) and its next-page form.
 
     Columns: capture_id, url, fetched_at, app_id, action,
     inputs ``array<struct<pos, name, value>>``, cards ``array<struct<pos, ...>>``.
     """
     form = site.form_selector
-    parsed = extract(
-        ok_pages(captures, "reviews"), "body",
-        fields={"action": Field(form, "attr", "action")},
-        records={
-            "inputs": Records(f"{form} input", {"name": Field("*", "attr", "name"),
-                                                "value": Field("*", "attr", "value")}),
-            "cards": Records(site.card_selector, site.card_fields),
-        },
-        keep=["capture_id", "url", "fetched_at", "app_id"],
-    )
-    return parsed.dropDuplicates(["capture_id"])
+    records = {"inputs": Records(f"{form} input", {"name": Field("*", "attr", "name"), "value": Field("*", "attr", "value")})}
+    if cards:
+        records["cards"] = Records(site.card_selector, site.card_fields)
+    return once_each(ok_pages(captures, "reviews"), lambda pages: extract(
+        pages, "body", fields={"action": Field(form, "attr", "action")}, records=records,
+        keep=["capture_id", "url", "fetched_at", "app_id"]))
 
 
 def review_records(parsed_reviews: DataFrame) -> DataFrame:

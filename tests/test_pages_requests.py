@@ -7,7 +7,7 @@ from crawlsift.operators import pages as P
 from crawlsift.operators import requests as R
 from crawlsift.operators.filters import robots_rules, robots_verdicts
 from crawlsift.site import DEFAULT_SITE
-from crawlsift.sources.tables import CAPTURES_SCHEMA, CRAWL_JOBS_SCHEMA
+from crawlsift.sources.tables import CAPTURES_SCHEMA, CRAWL_JOBS_SCHEMA, read_captures
 
 T0 = dt.datetime(2026, 11, 2)
 
@@ -116,3 +116,18 @@ def test_robots_rules_and_verdicts(spark):
     assert star == {1: False, 2: True, 3: False, 4: True, 5: True, 6: True}
     named = {r.request_id: r.allowed for r in robots_verdicts(reqs, c, "Crawler-X").collect()}
     assert named == {1: True, 2: True, 3: True, 4: True, 5: False, 6: True}
+
+
+def test_copies_in_files_go_before_parsing(spark, tmp_path, capsys):
+    # made-up review pages; the second write delivers one of them again, twice
+    page = "<form id='MoreContentForm1' action='/next'></form>"
+    rows = caps(spark, [(i, "https://s/r", 200, page, "reviews", "1") for i in range(3)])
+    copies = caps(spark, [(1, "https://s/r", 200, page, "reviews", "1")] * 2)
+    rows.write.parquet(f"{tmp_path}/captures")
+    copies.write.mode("append").parquet(f"{tmp_path}/captures")
+    parsed = P.parse_review_pages(read_captures(spark, f"{tmp_path}/captures"), cards=False)
+    assert sorted(r.capture_id for r in parsed.collect()) == [0, 1, 2]
+    parsed.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    unplaced = P.parse_review_pages(rows.unionByName(copies), cards=False)
+    assert sorted(r.capture_id for r in unplaced.collect()) == [0, 1, 2]
