@@ -1,5 +1,7 @@
 """The per-page HTML helper on small hand-written pages."""
 
+import pyarrow as pa
+
 from crawlsift.functions.html import Document, Field, Records, compile_selector, decode_entities
 from crawlsift.site import DEFAULT_SITE
 
@@ -164,3 +166,12 @@ def test_quotes_inside_unquoted_values():
     page = "<a title=it's href=/1>a</a> it's <a href='/2>3'>b</a>"
     doc = Document(page)
     assert Field("a", "attrs", "href").evaluate(doc) == ["/1", "/2>3"]
+
+
+def test_pages_are_read_a_few_at_a_time():
+    from crawlsift.operators.extract import slices
+
+    whole = pa.record_batch({"page": pa.array(range(200))})
+    parts = list(slices([whole]))
+    assert max(p.num_rows for p in parts) <= 64
+    assert [x for p in parts for x in p.column(0).to_pylist()] == list(range(200))
