@@ -78,6 +78,14 @@ def test_similar_games_match_brute_force(spark):
     assert got == want
 
 
+def test_similar_games_are_found_across_blocks(spark):
+    rng = random.Random(6)
+    vocab = [f"t{i}" for i in range(9)]
+    rows = [(str(i), "g", rng.sample(vocab, rng.randint(0, 4))) for i in range(150)]
+    found = [sorted(map(tuple, similar_games_from(games(spark, rows), blocks=n).collect())) for n in (1, 4)]
+    assert found[0] == found[1]
+
+
 def test_tag_pairs_match_brute_force(spark):
     from crawlsift.plans.analytics import tag_pairs_from
 
