@@ -74,6 +74,20 @@ def test_jobs_walked_together_equal_single_ones(spark):
     assert sorted(map(tuple, taken.rejects.collect()), key=str) == sorted(map(tuple, alone.rejects.collect()), key=str)
 
 
+def test_review_chains_of_all_jobs_are_walked_at_once(spark, monkeypatch):
+    jobs, captures = build(spark)
+    jobs = jobs.unionByName(jobs.where("job_id = 101").withColumn("job_id", F.lit(103).cast("long")))
+    every = CrawlRun(jobs, captures, None)
+    rows = every.chains.drop("job_id").collect()
+    # no job walks its chains again
+    monkeypatch.setattr("crawlsift.plans.crawl.follow_chains", None)
+    for job in (101, 103):
+        taken = CrawlRun(jobs, captures, job)
+        taken.take_job(every)
+        assert 0 < taken.chains.count() == len(rows) / 2
+        assert sorted(map(tuple, taken.chains.drop("job_id").collect()), key=str) == sorted(map(tuple, set(rows)), key=str)
+
+
 def test_envelopes_may_repeat_keys(spark):
     bodies = ['{"total_count": 1, "total_count": 7, "results_html": "<a href=\\"/x\\">x</a>"}', '{"x": 1, "x": 2', '[1]', '{"total_count": 3}']
     rows = [(i, "https://s.test/", 200, None, b, T0, "search", None) for i, b in enumerate(bodies)]
