@@ -6,6 +6,7 @@ import json
 from crawlsift.operators import pages as P
 from crawlsift.operators import requests as R
 from crawlsift.operators.filters import robots_rules, robots_verdicts
+from crawlsift.plans.crawl import CrawlRun
 from crawlsift.site import DEFAULT_SITE
 from crawlsift.sources.tables import CAPTURES_SCHEMA, CRAWL_JOBS_SCHEMA, read_captures
 
@@ -131,3 +132,16 @@ def test_copies_in_files_go_before_parsing(spark, tmp_path, capsys):
     assert "hashpartitioning" not in capsys.readouterr().out
     unplaced = P.parse_review_pages(rows.unionByName(copies), cards=False)
     assert sorted(r.capture_id for r in unplaced.collect()) == [0, 1, 2]
+
+
+def test_next_pages_are_found_without_reading_cards(spark):
+    # made-up review pages, the first leading to the second
+    page = "<div class='apphub_Card'></div><form id='MoreContentForm1' action='https://s.test/2'><input name='p' value='2'></form>"
+    c = caps(spark, [(1, "https://s.test/1", 200, page, "reviews", "1"), (2, "https://s.test/2?p=2", 200, "", "reviews", "1")])
+    jobs = spark.createDataFrame([], CRAWL_JOBS_SCHEMA)
+    light, full = (CrawlRun(jobs, c, None, domains=("s.test",)) for _ in range(2))
+    found = light.next_pages.collect()
+    assert "review_pages" not in light.__dict__
+    assert [(r.from_capture, r.next_capture, r.reason) for r in found if r.next_url] == [(1, 2, None)]
+    assert full.review_pages.count() == 2
+    assert sorted(full.next_pages.collect()) == sorted(found)
