@@ -3,8 +3,12 @@
 import datetime as dt
 import json
 
+import pyarrow as pa
+
+from crawlsift.functions.html import Field
 from crawlsift.operators import pages as P
 from crawlsift.operators import requests as R
+from crawlsift.operators.extract import BATCH_BYTES, extract_fields
 from crawlsift.operators.filters import robots_rules, robots_verdicts
 from crawlsift.plans.crawl import CrawlRun
 from crawlsift.site import DEFAULT_SITE
@@ -145,3 +149,21 @@ def test_next_pages_are_found_without_reading_cards(spark):
     assert [(r.from_capture, r.next_capture, r.reason) for r in found if r.next_url] == [(1, 2, None)]
     assert full.review_pages.count() == 2
     assert sorted(full.next_pages.collect()) == sorted(found)
+
+
+def test_long_pages_reach_tasks_in_small_batches(spark):
+    key, records = "spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key), spark.conf.get(records)
+    spark.conf.set(records, "10000")
+    try:
+        pages = spark.range(0, 40, 1, 1).selectExpr("id", "repeat('x', 1000000) as html")
+        assert extract_fields(pages, "html", {"title": Field("title")}, keep=["id"]).count() == 40
+
+        def sizes(batches):
+            for b in batches:
+                yield pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["n"])
+
+        assert max(r.n for r in pages.mapInArrow(sizes, "n long").collect()) < BATCH_BYTES + 2_000_000
+    finally:
+        spark.conf.set(key, before[0])
+        spark.conf.set(records, before[1])
