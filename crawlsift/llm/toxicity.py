@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from math import log
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift.llm.hashing import text_bytes
-from crawlsift.plans.util import cut_lineage
+from crawlsift.plans.util import broadcast_if_small, cut_lineage
 
 # Letters that a character is written for.
 WRITTEN_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -34,9 +34,20 @@ EDGE = ".,;:!?\"'()[]{}*#%&-_/\\|<>~ "
 PUNCTUATION = "".join(c for c in EDGE if c not in WRITTEN_FOR)
 # A word is read as another one only if that is so many times as common.
 COMMONER = 10
-# Labelled rows to learn from at most, and the number of average texts that a feature's record is mixed with.
-LABELLED, PRIOR = 20_000, 2
-REMEMBERED = 300_000
+# The number of average texts that a feature's record is mixed with.
+PRIOR = 2
+# Size of the word list: the words that most labelled texts hold.
+COMMON_WORDS = 100_000
+# Words that a task remembers the features of, and texts that it reads at a time.
+REMEMBERED, TEXTS_AT_ONCE = 200_000, 256
+# Rows of 64 labels each that are broadcast at most.
+LABEL_ROWS = 1_000_000
+
+
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
 
 
 def letter_trigrams(docs: DataFrame) -> np.ndarray:
@@ -46,10 +57,9 @@ def letter_trigrams(docs: DataFrame) -> np.ndarray:
         code = np.zeros(256, np.int64)
         code[97:123] = code[65:91] = np.arange(1, 27)
         total = np.zeros(27 ** 3, np.int64)
-        for batch in batches:
-            for part in range(0, len(batch), 256):
-                c = code[text_bytes(batch["text"].slice(part, 256))[0]]
-                total += np.bincount(c[:-2] * 729 + c[1:-1] * 27 + c[2:], minlength=27 ** 3)
+        for batch in slices(batches):
+            c = code[text_bytes(batch["text"])[0]]
+            total += np.bincount(c[:-2] * 729 + c[1:-1] * 27 + c[2:], minlength=27 ** 3)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(total[some])], ["gram", "n"])
 
@@ -62,11 +72,11 @@ def letter_trigrams(docs: DataFrame) -> np.ndarray:
 
 
 def common_words(texts: DataFrame) -> dict[str, int]:
-    """Words of letters alone and the number of texts that hold them, from two on."""
-    word = F.regexp_extract("token", r"^[\p{P}&&[^!(]]*(\p{L}+)[\p{P}&&[^!(]]*$", 1)
-    tokens = texts.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("token"))
-    counts = tokens.select("doc_id", word.alias("word")).where("word <> ''").distinct().groupBy("word").agg(F.count("*").alias("n"))
-    return {r["word"]: r["n"] for r in counts.where("n > 1").collect()}
+    """The ``COMMON_WORDS`` words of letters alone that most texts hold, from two on, and the number of those texts."""
+    tokens = F.array_distinct(F.split(F.lower("text"), r"\s+"))
+    words = F.array_distinct(F.transform(tokens, lambda t: F.regexp_extract(t, r"^[\p{P}&&[^!(]]*(\p{L}+)[\p{P}&&[^!(]]*$", 1)))
+    counts = texts.select(F.explode(words).alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
+    return {r["word"]: r["n"] for r in counts.where("n > 1").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
 
 
 class Decoder:
@@ -164,7 +174,6 @@ def is_doubtful(word: str) -> bool:
     return bool(DOUBTFUL.search(word.strip(PUNCTUATION))) and not NUMBER.fullmatch(word)
 
 
-@lru_cache(50_000)
 def features(word: str, decoder: Decoder) -> set[str]:
     """A word as written and as restored, and the beginnings of both, which inflected forms share."""
     word = word.lower()
@@ -187,91 +196,130 @@ def text_words(text: str, decoder: Decoder) -> set[str]:
     return found
 
 
-class Worst(dict):
-    """The highest share of toxic texts among a word's features, worked out when first asked for."""
+class Found(dict):
+    """Those of the ``wanted`` features that a word has, worked out when first asked for."""
 
-    def __init__(self, rates: dict[str, float], decoder: Decoder):
+    def __init__(self, wanted: Collection[str], decoder: Decoder):
         super().__init__()
-        self.rates, self.decoder = rates, decoder
-        self.stems = {f.rstrip("-") for f in rates}
+        self.wanted, self.decoder = wanted, decoder
+        self.stems = {f.rstrip("-") for f in wanted}
         self.beginnings = {f[:n] for f in self.stems for n in range(len(f) + 1)}
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> tuple[str, ...]:
         if len(self) >= REMEMBERED:
             self.clear()
         low = word.lower()
         if is_doubtful(low) and self.decoder.spelled(low, self.beginnings, self.stems):
             forms = features(word, self.decoder)
         else:
-            # no reading has a rate, so only the word as written counts
+            # no reading is wanted, so only the word as written counts
             forms = beginnings(low.strip(EDGE) or low)
-        self[word] = worst = max(self.rates.get(f, 0.0) for f in forms)
-        return worst
+        self[word] = found = tuple(f for f in forms if f in self.wanted)
+        return found
+
+    def of_text(self, text: str | None) -> set[str]:
+        return set(chain.from_iterable(map(self.__getitem__, text_words(text or "", self.decoder))))
+
+
+def evidence(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
+    """How much likelier a feature's record is by its own share of toxic texts than by that of all texts, as a log;
+    0 if its share is not higher."""
+    n, share = np.maximum(toxic + clean, 1), (all_toxic + 1) / (all_toxic + all_clean + 2)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        found = np.nan_to_num(toxic * np.log(toxic / n / share)) + np.nan_to_num(clean * np.log(clean / n / (1 - share)))
+    return np.where(toxic / n > share, found, 0)
+
+
+def telling_features(labelled: DataFrame, decoder: Decoder) -> list[str]:
+    """Features that may speak for toxicity: their record would hardly come about by chance (one time in
+    twenty among all features of toxic texts), even if no clean text held them in disguise."""
+
+    def of_toxic(batches):
+        known, found = lru_cache(50_000)(lambda word: features(word, decoder)), Counter()
+        for batch in slices(batches):
+            for text in batch["text"].to_pylist():
+                found.update(set().union(*map(known, text_words(text or "", decoder))))
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["feature", "toxic"])
+
+    all_toxic, all_clean = labelled.agg(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") <= 0)).first()
+    if not all_toxic:
+        return []
+    toxic = cut_lineage(labelled.where("toxic > 0").select("text").mapInArrow(of_toxic, "feature string, toxic long")
+                        .groupBy("feature").agg(F.sum("toxic").alias("toxic")))
+    needed = log(20 * max(toxic.count(), 1))
+    share = (all_toxic + 1) / (all_toxic + all_clean + 2)
+    some = toxic.where(F.col("toxic") * -log(share) > needed).toArrow()
+    number = {f: i for i, f in enumerate(some["feature"].to_pylist())}
+
+    def of_clean(batches):
+        total = np.zeros(len(number), np.int64)
+        for batch in slices(batches):
+            for text in batch["text"].to_pylist():
+                plain = {w.strip(EDGE) or w for w in (text or "").lower().split()}
+                total[[number[f] for f in set().union(*map(beginnings, plain)) if f in number]] += 1
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(total[held])], ["feature", "clean"])
+
+    clean = np.zeros(len(number), np.int64)
+    held = (labelled.where("toxic <= 0").select("text").mapInArrow(of_clean, "feature int, clean long")
+            .groupBy("feature").agg(F.sum("clean").alias("clean")).toArrow())
+    clean[held["feature"].to_numpy()] = held["clean"].to_numpy()
+    telling = evidence(some["toxic"].to_numpy(), clean, all_toxic, all_clean) > needed
+    return sorted(f for f, i in number.items() if telling[i])
 
 
 def learn_rates(labelled: DataFrame, decoder: Decoder) -> dict[str, float]:
     """The share of toxic texts among those that hold a feature, for features that speak for toxicity.
 
-    With so many features some are found in toxic texts more often by chance; only those count whose
-    excess chance would hardly bring about (one time in twenty) among all of them. They are taken one
-    by one, the most telling first, each judged on the texts that none before it explains; so words
-    that merely stand beside toxic ones drop out. ``labelled`` is a bounded sample.
+    Of the telling features the most telling is taken first, and each other one is judged on the texts
+    that none before it explains; so words that merely stand beside toxic ones drop out.
     """
-
-    def count(batches):
-        toxic, clean = Counter(), Counter()
-        for batch in batches:
-            for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                found = set().union(*(features(w, decoder) for w in text_words(text or "", decoder)), {""})
-                (toxic if label else clean).update(found)
-        names = list(toxic)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array([toxic[f] for f in names], pa.int64()), pa.array([clean[f] for f in names], pa.int64())],
-            ["feature", "toxic", "clean"])
-        rest = [f for f in clean if f not in toxic]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(rest, pa.string()), pa.array([0] * len(rest), pa.int64()), pa.array([clean[f] for f in rest], pa.int64())],
-            ["feature", "toxic", "clean"])
-
-    counts = cut_lineage(labelled.select("text", "toxic").mapInArrow(count, "feature string, toxic long, clean long")
-                         .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    total = counts.where("feature = ''").first()
-    if not total:
+    names = telling_features(labelled, decoder)
+    if not names:
         return {}
-    share = (total["toxic"] + 1) / (total["toxic"] + total["clean"] + 2)
-    toxic, clean, n = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
-    needed = log(20 * counts.count())
-    likelier = toxic * F.log(toxic / n / share) + F.when(clean > 0, clean * F.log(clean / n / (1 - share))).otherwise(0)
-    telling = counts.where("toxic > 0 and feature <> ''").where((toxic / n > share) & (likelier > needed))
-    names = [r["feature"] for r in telling.select("feature").orderBy("feature").collect()]
     number = {f: i for i, f in enumerate(names)}
 
     def find(batches):
-        for batch in batches:
-            found = [[number[f] for f in set().union(*(features(w, decoder) for w in text_words(t or "", decoder))) if f in number]
-                     for t in batch["text"].to_pylist()]
+        wanted = Found(number, decoder)
+        for batch in slices(batches):
+            # the last number stands for every text
+            found = [[*(number[f] for f in wanted.of_text(t)), len(number)] for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["toxic"].cast(pa.int32()), pa.array(found, pa.list_(pa.int32()))], ["toxic", "found"])
 
-    hits = labelled.select("text", "toxic").mapInArrow(find, "toxic int, found array<int>").toArrow()
-    label = hits["toxic"].to_numpy() > 0
-    found = hits["found"].combine_chunks()
-    text, feature = np.repeat(np.arange(len(label)), found.value_lengths().to_numpy()), found.flatten().to_numpy()
-    toxic, clean = (np.bincount(feature, kind[text], len(names)) for kind in (label, ~label))
-    share = (label.sum() + 1) / (len(label) + 2)
-    rate = (toxic + PRIOR * share) / (toxic + clean + PRIOR)
-    rates, left = {}, np.ones(len(label), bool)
-    while names and left.any():
-        toxic, clean = (np.bincount(feature, (left & kind)[text], len(names)) for kind in (label, ~label))
-        n, share = np.maximum(toxic + clean, 1), (label[left].sum() + 1) / (left.sum() + 2)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            evidence = np.nan_to_num(toxic * np.log(toxic / n / share)) + np.nan_to_num(clean * np.log(clean / n / (1 - share)))
-        evidence[toxic / n <= share] = 0
-        best = int(evidence.argmax())
-        if evidence[best] <= log(20 * len(names)):
-            break
-        rates[names[best]] = float(rate[best])
-        left[text[feature == best]] = False
-    return rates
+    # texts with the same features are counted together
+    left = labelled.select("text", "toxic").mapInArrow(find, "toxic int, found array<int>").groupBy(F.array_sort("found").alias("found")).agg(
+        F.count_if(F.col("toxic") > 0).alias("toxic"), F.count_if(F.col("toxic") <= 0).alias("clean"))
+    left = cut_lineage(left)
+    rates, first = {}, None
+    while True:
+        counts = left.select(F.explode("found").alias("f"), "toxic", "clean").groupBy("f").agg(
+            F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow()
+        toxic, clean = np.zeros((2, len(names) + 1), np.int64)
+        toxic[counts["f"].to_numpy()], clean[counts["f"].to_numpy()] = counts["toxic"].to_numpy(), counts["clean"].to_numpy()
+        if first is None:
+            share = (toxic[-1] + 1) / (toxic[-1] + clean[-1] + 2)
+            first = (toxic + PRIOR * share) / (toxic + clean + PRIOR)
+        found = evidence(toxic[:-1], clean[:-1], toxic[-1], clean[-1])
+        best = int(found.argmax())
+        if found[best] <= log(20 * len(names)):
+            return rates
+        rates[names[best]] = float(first[best])
+        left = left.where(~F.array_contains("found", best))
+
+
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """text and toxic (0 or 1) of the labelled documents, one row for each label.
+
+    Labels travel as bits, those of 64 neighbouring ids in one row, so that they reach the texts and no text is shuffled.
+    """
+    counted = labels.groupBy("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic")).agg(F.count("*").alias("n"))
+    # a repeated label has a row of its own
+    each = counted.select("doc_id", "toxic", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy"))
+    rows = each.groupBy(F.shiftright("doc_id", 6).alias("block"), "toxic", "copy").agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(doc_id & 63 as int))")).alias("ids"))
+    rows = broadcast_if_small(cut_lineage(rows), LABEL_ROWS)
+    own = F.getbit("ids", F.col("doc_id").bitwiseAND(63).cast("int")) == 1
+    return docs.join(rows, F.shiftright("doc_id", 6) == F.col("block")).where(own).select("text", "toxic")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, threshold: float = 0.3) -> DataFrame:
@@ -280,21 +328,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, thresho
     Words with digits or signs for letters, drawn-out letters, or spacers inside are read as the common
     words of the labelled texts that they may stand for, and as the most likely word under letter trigrams
     of the whole corpus. Letters standing alone in a row are split into words. The score is the highest share of toxic texts
-    among those that hold a word (or its beginning), learned from at most 20,000 labelled rows that are
+    among those that hold a word (or its beginning), learned from all labelled rows that are
     not ``held_out``, a condition on doc_id. Null and empty texts score 0. Equal rows get equal rows.
     Returns doc_id, held_out, score and predicted (1 from ``threshold`` on).
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    chosen = labels.select(F.col("doc_id").cast("long"), "toxic").where(~held_out & F.col("toxic").isNotNull())
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
-    labelled = cut_lineage(docs.join(F.broadcast(chosen), "doc_id"))
+    labelled = with_labels(docs, labels.select(F.col("doc_id").cast("long"), "toxic").where(~held_out & F.col("toxic").isNotNull()))
     decoder = Decoder(letter_trigrams(docs), common_words(labelled))
     rates = learn_rates(labelled, decoder)
 
     def score(batches):
-        worst = Worst(rates, decoder)
-        for batch in batches:
-            scores = [max(map(worst.__getitem__, text_words(t or "", decoder)), default=0.0) for t in batch["text"].to_pylist()]
+        wanted = Found(rates, decoder)
+        for batch in slices(batches):
+            scores = [max(map(rates.__getitem__, wanted.of_text(t)), default=0.0) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return docs.mapInArrow(score, "doc_id long, score double").select(

@@ -156,3 +156,20 @@ def test_disguised_words_count_like_plain_ones(spark):
     got = {r["doc_id"]: r["predicted"] for r in scored.collect()}
     n = len(plain)
     assert {t: got[n + i] for i, t in enumerate(hidden + clean)} == {t: int(t in hidden) for t in hidden + clean}
+
+
+def test_toxicity_is_learned_from_every_label(spark):
+    # made-up texts: 30,000 labelled ones, of which every tenth holds an insult
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "you moron").otherwise("you there").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    scored = toxicity.score_toxicity(docs, labels, F.lit(False))
+    [(score, n)] = scored.where("predicted = 1").groupBy("score").count().collect()
+    assert n == 3_000 and score == pytest.approx((3_000 + 2 * 3_001 / 30_002) / 3_002, abs=1e-9)
+
+
+def test_each_label_reaches_its_text(spark):
+    # ids far apart, below zero and missing; 70 has two equal labels
+    docs = spark.createDataFrame([(i, str(i)) for i in (-1, 0, 63, 64, 70, 1 << 40, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(-1, 1), (63, 0), (70, 1), (70, 1), (1 << 40, 0), (5, 1), (None, 1)], "doc_id long, toxic int")
+    got = sorted((r["text"], r["toxic"]) for r in toxicity.with_labels(docs, labels).collect())
+    assert got == [("-1", 1), (str(1 << 40), 0), ("63", 0), ("70", 1), ("70", 1)]
