@@ -1,6 +1,7 @@
 """Pointer-doubling chain traversal and redirect resolution against brute force."""
 
 import random
+import re
 
 from crawlsift.operators.traversal import follow_chains
 
@@ -46,3 +47,14 @@ def test_cycles_and_meetings_match_brute_force(spark):
 def test_chain_back_to_its_first_page(spark):
     succ = {"a": "b", "b": "c", "c": "a"}
     assert run(spark, [("a", "x")], succ) == {"a": (0, "x"), "b": (1, "x"), "c": (2, "x")}
+
+
+def test_estimated_size_does_not_grow_with_the_rounds(spark, capsys):
+    pages = spark.range(300).selectExpr("concat('p', id) as key", "concat('p', id + 1) as next_key", "'' as next_url")
+    seed = spark.createDataFrame([("p0", "", "a")], "key string, url string, label string")
+    reached = follow_chains(seed, pages)
+    assert reached.count() == 301
+    reached.explain("cost")
+    # sizes beyond exbibytes are written as powers of ten
+    sizes = re.findall(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)
+    assert sizes and all(size.endswith((" B", " KiB")) and "E+" not in size for size in sizes)
